@@ -1,0 +1,118 @@
+"""A current-state table kept as versioned, partitioned Parquet snapshots.
+
+Plain Parquet has no transactions and Spark cannot overwrite a table it is reading.
+Each commit therefore writes the complete new state into a new snapshot folder and
+then appends one entry to the table's commit log. Readers take the snapshot named
+by the newest log entry, so a job that dies before its log entry leaves the table
+exactly as it was, and a commit becomes visible all at once. Snapshot folders get
+unique names and are never overwritten or deleted by the table.
+
+One writer per table is assumed. A table format with row-level merges (Delta,
+Iceberg) would replace this class where one is installed.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.schema import CONSUMERS_SCHEMA, PARTITION_COLUMN
+
+COMMIT_LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("operation", T.StringType()),
+    T.StructField("partition_by", T.ArrayType(T.StringType())),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+class StateTable:
+    """A table at ``location`` with a fixed schema and partition columns."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: T.StructType = CONSUMERS_SCHEMA,
+        partition_by: Sequence[str] = (PARTITION_COLUMN,),
+    ):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+        self.partition_by = tuple(partition_by)
+
+    @property
+    def _log_path(self) -> str:
+        return f"{self.location}/_commits"
+
+    def history(self) -> DataFrame | None:
+        """The commit log, one row per committed version; None before the first commit."""
+        try:
+            return self.spark.read.schema(COMMIT_LOG_SCHEMA).json(self._log_path)
+        except AnalysisException:
+            return None
+
+    def _head(self):
+        log = self.history()
+        if log is None:
+            return None
+        return log.orderBy(F.col("version").desc()).select("version", "path").first()
+
+    def current_version(self) -> int | None:
+        head = self._head()
+        return None if head is None else head["version"]
+
+    def exists(self) -> bool:
+        return self._head() is not None
+
+    def read(self) -> DataFrame:
+        """The committed state, always with the table's schema (also when empty)."""
+        head = self._head()
+        if head is None:
+            raise ValueError(f"No table at {self.location}; create it first.")
+        return self.spark.read.schema(self.schema).parquet(head["path"])
+
+    def _append_log(self, version: int, path: str, operation: str) -> None:
+        entry = self.spark.createDataFrame(
+            [(version, path, operation, list(self.partition_by), dt.datetime.now(dt.timezone.utc))],
+            COMMIT_LOG_SCHEMA,
+        )
+        entry.coalesce(1).write.mode("append").json(self._log_path)
+
+    def commit(self, state: DataFrame, operation: str = "write") -> int:
+        """Write ``state`` as the new version and make it current; returns the version."""
+        head = self._head()
+        version = 0 if head is None else head["version"] + 1
+        path = f"{self.location}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        writer = state.select(*columns).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(path)
+        self._append_log(version, path, operation)
+        return version
+
+    def adopt(self, path: str, operation: str = "adopt") -> int:
+        """Register existing Parquet files with the table's schema as the new version, without copying."""
+        head = self._head()
+        version = 0 if head is None else head["version"] + 1
+        self._append_log(version, path, operation)
+        return version
+
+    def create_if_absent(self) -> bool:
+        """Create the table empty unless it exists; True when it was created."""
+        if self.exists():
+            return False
+        self.commit(self.spark.createDataFrame([], self.schema), "create")
+        return True
+
+    def truncate(self) -> int:
+        """Commit an empty version: no rows, same schema and partitioning."""
+        return self.commit(self.spark.createDataFrame([], self.schema), "truncate")
