@@ -75,3 +75,14 @@ def is_complete_json_object(json_text: Column | str) -> Column:
     """
     c = _col(json_text)
     return c.isNotNull() & F.json_object_keys(c).isNotNull()
+
+
+# The event-time rule restated in DuckDB SQL (UTC wall-clock TIMESTAMP), for SQL
+# versions of the queries: ISO-8601 text only, zone-less text read as UTC.
+EVENT_TIME_DUCKDB = (
+    "CASE WHEN regexp_full_match(\"timestamp\", "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?') "
+    "THEN CASE WHEN regexp_matches(\"timestamp\", '(Z|[+-][0-9]{2}:[0-9]{2})$') "
+    "THEN (TRY_CAST(\"timestamp\" AS TIMESTAMPTZ) AT TIME ZONE 'UTC') "
+    "ELSE TRY_CAST(\"timestamp\" AS TIMESTAMP) END END"
+)

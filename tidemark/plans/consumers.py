@@ -171,3 +171,84 @@ def campaign_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("audience", F.lit(0)).cast("long").alias("audience"),
         F.coalesce("distinct_emails", F.lit(0)).cast("long").alias("distinct_emails"),
     )
+
+
+STATUS_COUNTS_SQL = "SELECT status, count(*) AS consumers FROM consumer_state GROUP BY status"
+
+STATUS_ROLLUP_SQL = """
+SELECT CASE GROUPING(created_at_year, status) WHEN 0 THEN 'year_status' WHEN 1 THEN 'year' ELSE 'all' END AS level,
+       created_at_year, status, count(*) AS consumers
+FROM consumer_state
+GROUP BY ROLLUP (created_at_year, status)
+"""
+
+VERIFICATION_STATUS_COUNTS_SQL = """
+SELECT email_verification_status, count(*) AS consumers, count(email_verified_at) AS with_time
+FROM consumer_state GROUP BY email_verification_status
+"""
+
+CLOSED_THEN_REOPENED_SQL = """
+SELECT id, status, closed_at, updated_at FROM consumer_state
+WHERE closed_at IS NOT NULL AND status <> 'closed'
+"""
+
+DUPLICATE_EMAILS_SQL = """
+WITH n AS (SELECT id, lower(trim(email)) AS email_norm FROM consumer_state)
+SELECT email_norm, count(DISTINCT id) AS consumers, list_sort(list(DISTINCT id)) AS ids
+FROM n WHERE email_norm IS NOT NULL AND email_norm <> ''
+GROUP BY email_norm HAVING count(DISTINCT id) >= 2
+"""
+
+EMAIL_DOMAIN_COUNTS_SQL = """
+WITH n AS (SELECT lower(trim(email)) AS e, email_verification_status AS v FROM consumer_state)
+SELECT string_split(e, '@')[-1] AS domain, count(*) AS consumers,
+       count(*) FILTER (WHERE v = 'verified') AS verified
+FROM n WHERE contains(e, '@') GROUP BY 1
+"""
+
+CONSUMERS_BY_ADDRESS_STATE_SQL = """
+SELECT NULLIF(lower(trim(address_state)), '') AS address_state, count(*) AS consumers,
+       count(*) FILTER (WHERE status = 'enabled') AS enabled,
+       count(*) FILTER (WHERE status = 'disabled') AS disabled,
+       count(*) FILTER (WHERE status = 'closed') AS closed
+FROM consumer_state GROUP BY 1
+"""
+
+AGE_BAND_COUNTS_SQL = """
+WITH a AS (
+  SELECT status, date_of_birth AS d,
+         2025 - year(date_of_birth)
+           - CASE WHEN month(date_of_birth) > 1 OR (month(date_of_birth) = 1 AND day(date_of_birth) > 1)
+                  THEN 1 ELSE 0 END AS age
+  FROM consumer_state
+), b AS (
+  SELECT status, CASE WHEN d IS NULL OR d > DATE '2025-01-01' THEN 'unknown'
+                      WHEN age < 18 THEN '<18' WHEN age < 25 THEN '18-24' WHEN age < 35 THEN '25-34'
+                      WHEN age < 45 THEN '35-44' WHEN age < 55 THEN '45-54' WHEN age < 65 THEN '55-64'
+                      ELSE '65+' END AS band
+  FROM a
+)
+SELECT band, count(*) AS consumers, count(*) FILTER (WHERE status = 'enabled') AS enabled FROM b GROUP BY band
+"""
+
+CAMPAIGN_AUDIENCE_SQL = """
+SELECT c.campaign_id, s.id, lower(trim(s.email)) AS email
+FROM campaigns c JOIN consumer_state s ON list_contains(c.statuses, s.status)
+WHERE (c.address_states IS NULL
+       OR list_contains(list_transform(c.address_states, lambda x: lower(trim(x))), lower(trim(s.address_state))))
+  AND (NOT c.verified_only OR s.email_verification_status = 'verified')
+  AND ((c.born_from IS NULL AND c.born_to IS NULL)
+       OR (s.date_of_birth IS NOT NULL
+           AND (c.born_from IS NULL OR s.date_of_birth >= c.born_from)
+           AND (c.born_to IS NULL OR s.date_of_birth <= c.born_to)))
+  AND (c.sources IS NULL OR list_contains(c.sources, s.source))
+  AND trim(s.email) IS NOT NULL
+  AND regexp_full_match(trim(s.email), '[A-Za-z0-9+_.-]+@(.+)')
+"""
+
+CAMPAIGN_AUDIENCE_SIZES_SQL = f"""
+WITH a AS ({CAMPAIGN_AUDIENCE_SQL})
+SELECT c.campaign_id, c.name, count(a.id) AS audience, count(DISTINCT a.email) AS distinct_emails
+FROM campaigns c LEFT JOIN a ON a.campaign_id = c.campaign_id
+GROUP BY c.campaign_id, c.name
+"""

@@ -18,6 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.events import EVENT_TIME_DUCKDB
 from tidemark.functions.time import Instant, instant
 from tidemark.operators.flatten import transform_events as flatten_events
 from tidemark.operators.interval import time_interval_filter as filter_interval
@@ -336,3 +337,11 @@ def incremental_load(
     """
     table = seeded_table(spark, folder, "interval-load")
     return run_interval_load(table, read_consumer_events(spark, folder), start, end).state
+
+
+STATE_PREVIEW_SQL = "SELECT * FROM consumer_state ORDER BY id LIMIT 20"
+
+TIME_INTERVAL_FILTER_SQL = f"""
+SELECT * FROM consumer_events
+WHERE {EVENT_TIME_DUCKDB} BETWEEN TIMESTAMP '2023-11-01 00:00:00' AND TIMESTAMP '2024-08-01 00:00:00'
+"""

@@ -10,7 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.events import is_complete_json_object, json_field, parse_event_time, status_from_reason
+from tidemark.functions.events import (
+    EVENT_TIME_DUCKDB,
+    is_complete_json_object,
+    json_field,
+    parse_event_time,
+    status_from_reason,
+)
 from tidemark.operators.calendar import calendar, covered_day_counts
 from tidemark.operators.dedup import dedup_redeliveries as one_per_offset
 from tidemark.operators.dedup import redelivered_events as repeated_offsets
@@ -233,3 +239,39 @@ def approx_verification_lag_quantiles(spark: SparkSession, folder: str, accuracy
         F.struct(F.lit(q).alias("quantile"), F.col("_q")[i].cast("double").alias("lag_seconds"))
         for i, q in enumerate(quantiles)
     ])))
+
+
+REASON_PROFILE_SQL = """
+SELECT reason, count(*) AS events, count(DISTINCT id) AS consumers,
+       CASE reason WHEN 'Enabled' THEN 'enabled' WHEN 'Disabled' THEN 'disabled' WHEN 'Updated' THEN 'closed' END
+         AS mapped_status
+FROM consumer_events GROUP BY reason
+"""
+
+REDELIVERED_EVENTS_SQL = """
+SELECT seq, any_value(id) AS id, count(*) AS copies FROM consumer_events GROUP BY seq HAVING count(*) > 1
+"""
+
+DEDUP_REDELIVERIES_SQL = "SELECT DISTINCT * FROM consumer_events"
+
+TOP_CONSUMERS_BY_EVENTS_SQL = """
+WITH per AS (
+  SELECT id, count(*) AS events FROM (SELECT DISTINCT * FROM consumer_events) WHERE id IS NOT NULL GROUP BY id
+), ranked AS (
+  SELECT id, events, CAST(rank() OVER (ORDER BY events DESC) AS INTEGER) AS rank FROM per
+)
+SELECT id, events, rank FROM ranked WHERE rank <= 10
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH e AS (
+  SELECT {EVENT_TIME_DUCKDB} AS t, received_at AT TIME ZONE 'UTC' AS r FROM consumer_events
+), l AS (
+  SELECT CAST(t AS DATE) AS d, epoch_us(r) - epoch_us(t) AS us FROM e WHERE t IS NOT NULL
+)
+SELECT d AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE us > 86400000000) AS late_events,
+       count(*) FILTER (WHERE us < 0) AS early_events,
+       CAST(floor(max(us) / 1000000.0) AS BIGINT) AS max_lateness_seconds
+FROM l GROUP BY d
+"""

@@ -5,30 +5,30 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 # The consumers table: one row per consumer, partitioned by the year it was created.
-CONSUMERS_DDL = """
-    id STRING NOT NULL,
-    status STRING NOT NULL,
-    email STRING NOT NULL,
-    phone STRING NOT NULL,
-    name1 STRING,
-    name2 STRING,
-    date_of_birth DATE,
-    address_line1 STRING,
-    address_line2 STRING,
-    address_city STRING,
-    address_state STRING,
-    address_zip STRING,
-    source STRING,
-    agent STRING,
-    email_verification_status STRING,
-    email_verified_at TIMESTAMP,
-    created_at TIMESTAMP NOT NULL,
-    updated_at TIMESTAMP NOT NULL,
-    enabled_at TIMESTAMP,
-    disabled_at TIMESTAMP,
-    closed_at TIMESTAMP,
-    created_at_year SHORT NOT NULL
-"""
+_CONSUMER_FIELDS = (
+    ("id", T.StringType()),
+    ("status", T.StringType()),
+    ("email", T.StringType()),
+    ("phone", T.StringType()),
+    ("name1", T.StringType()),
+    ("name2", T.StringType()),
+    ("date_of_birth", T.DateType()),
+    ("address_line1", T.StringType()),
+    ("address_line2", T.StringType()),
+    ("address_city", T.StringType()),
+    ("address_state", T.StringType()),
+    ("address_zip", T.StringType()),
+    ("source", T.StringType()),
+    ("agent", T.StringType()),
+    ("email_verification_status", T.StringType()),
+    ("email_verified_at", T.TimestampType()),
+    ("created_at", T.TimestampType()),
+    ("updated_at", T.TimestampType()),
+    ("enabled_at", T.TimestampType()),
+    ("disabled_at", T.TimestampType()),
+    ("closed_at", T.TimestampType()),
+    ("created_at_year", T.ShortType()),
+)
 
 # Columns the table declares NOT NULL. Parquet does not enforce this, so the
 # schema used for reading and writing is nullable and the quality checks report gaps.
@@ -37,14 +37,15 @@ REQUIRED_COLUMNS = ("id", "status", "email", "phone", "created_at", "updated_at"
 PARTITION_COLUMN = "created_at_year"
 KEY_COLUMN = "id"
 
-
-def _nullable(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-
-
-CONSUMERS_SCHEMA: T.StructType = _nullable(T.StructType.fromDDL(CONSUMERS_DDL))
+CONSUMERS_SCHEMA = T.StructType([T.StructField(name, dtype, True) for name, dtype in _CONSUMER_FIELDS])
 CONSUMER_COLUMNS: tuple[str, ...] = tuple(CONSUMERS_SCHEMA.fieldNames())
 
+# The table's definition as DDL, with its declared NOT NULL constraints.
+CONSUMERS_DDL = ",\n".join(
+    f"{name} {dtype.simpleString().upper()}" + (" NOT NULL" if name in REQUIRED_COLUMNS else "")
+    for name, dtype in _CONSUMER_FIELDS
+)
+
 # Columns that carry the consumer's profile; a closing event overwrites them.
 PROFILE_COLUMNS = (
     "email", "phone", "name1", "name2", "date_of_birth",

@@ -47,6 +47,7 @@ class StateTable:
         self.location = location.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self._known_head = None
 
     @property
     def _log_path(self) -> str:
@@ -60,10 +61,15 @@ class StateTable:
             return None
 
     def _head(self):
+        # The single writer knows its own last commit; otherwise the log is read.
+        if self._known_head is not None:
+            return self._known_head
         log = self.history()
         if log is None:
             return None
-        return log.orderBy(F.col("version").desc()).select("version", "path").first()
+        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+        self._known_head = None if row is None else {"version": row["version"], "path": row["path"]}
+        return self._known_head
 
     def current_version(self) -> int | None:
         head = self._head()
@@ -85,6 +91,7 @@ class StateTable:
             COMMIT_LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").json(self._log_path)
+        self._known_head = {"version": version, "path": path}
 
     def commit(self, state: DataFrame, operation: str = "write") -> int:
         """Write ``state`` as the new version and make it current; returns the version."""
