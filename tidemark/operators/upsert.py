@@ -18,9 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.schema import CONSUMER_COLUMNS, PROFILE_COLUMNS
@@ -98,49 +97,48 @@ def merge_changes(
     )
     joined = stored.join(incoming, stored[key] == incoming[_c(key)], "full_outer")
 
-    is_new = F.col(_STORED).isNull()
-    has_change = F.col(_CHANGED).isNotNull() & F.col(_STORED).isNotNull()
-    if newer_than is not None:
-        has_change = has_change & (F.col(_c(newer_than)) > F.col(newer_than))
+    # The projection is written as SQL expressions and parsed in one call: building
+    # the same trees column by column from Python costs hundreds of round trips.
+    def q(name: str) -> str:
+        return f"`{name}`"
 
+    is_new = f"{q(_STORED)} IS NULL"
+    has_change = f"{q(_CHANGED)} IS NOT NULL AND {q(_STORED)} IS NOT NULL"
+    if newer_than is not None:
+        has_change += f" AND {q(_c(newer_than))} > {q(newer_than)}"
     route_applies = {
-        r.kind: has_change & F.col(_c(status_column)).isin(*r.statuses) for r in routes
+        r.kind: f"({has_change} AND {q(_c(status_column))} IN ({', '.join(repr(s) for s in r.statuses)}))"
+        for r in routes
     }
 
-    def pick(column: str) -> Column:
+    def pick(column: str) -> str:
         if column == key:
-            return F.coalesce(F.col(key), F.col(_c(key)))
-        expr = F.when(is_new, F.col(_c(column)))
+            return f"coalesce({q(key)}, {q(_c(key))}) AS {q(column)}"
+        branches = [f"WHEN {is_new} THEN {q(_c(column))}"]
         for r in routes:
             if column in r.overwrite:
-                value = F.col(_c(column))
+                value = q(_c(column))
                 if column in r.keep_when_null:
-                    value = F.coalesce(value, F.col(column))
-                expr = expr.when(route_applies[r.kind], value)
-        return expr.otherwise(F.col(column))
-
-    kind = F.when(is_new, F.lit(INSERTED))
-    for r in routes:
-        kind = kind.when(route_applies[r.kind], F.lit(r.kind))
-    kind = kind.otherwise(F.lit(UNTOUCHED))
-
-    merged = joined.select(
-        *[pick(c).alias(c) for c in columns],
-        *[F.col(c).alias(f"_old_{c}") for c in columns if c != key],
-        kind.alias("change_kind"),
-        (~is_new).alias("was_stored"),
+                    value = f"coalesce({value}, {q(column)})"
+                branches.append(f"WHEN {route_applies[r.kind]} THEN {value}")
+        return f"CASE {' '.join(branches)} ELSE {q(column)} END AS {q(column)}"
+
+    kind = " ".join(
+        [f"WHEN {is_new} THEN '{INSERTED}'"] + [f"WHEN {route_applies[r.kind]} THEN '{r.kind}'" for r in routes]
     )
-    differs = reduce(
-        lambda acc, c: acc | ~F.col(c).eqNullSafe(F.col(f"_old_{c}")),
-        [c for c in columns if c != key],
-        F.lit(False),
+    merged = joined.selectExpr(
+        *[pick(c) for c in columns],
+        *[f"{q(c)} AS {q('_old_' + c)}" for c in columns if c != key],
+        f"CASE {kind} ELSE '{UNTOUCHED}' END AS change_kind",
+        f"NOT ({is_new}) AS was_stored",
     )
-    return merged.select(
-        *columns,
+    differs = " OR ".join(f"NOT ({q(c)} <=> {q('_old_' + c)})" for c in columns if c != key) or "false"
+    return merged.selectExpr(
+        *[q(c) for c in columns],
         "change_kind",
         "was_stored",
-        (~F.col("was_stored") | differs).alias("row_changed"),
-        *[F.col(f"_old_{c}").alias(f"old_{c}") for c in keep_old],
+        f"NOT was_stored OR ({differs}) AS row_changed",
+        *[f"{q('_old_' + c)} AS {q('old_' + c)}" for c in keep_old],
     )
 
 

@@ -14,6 +14,7 @@ Iceberg) would replace this class where one is installed.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -33,6 +34,31 @@ COMMIT_LOG_SCHEMA = T.StructType([
 ])
 
 
+def _write_small_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write one small file through the cluster's Hadoop file system, atomically.
+
+    The text goes to a hidden temporary name first and is then renamed, so readers
+    never see a partial entry. Returns False where the JVM gateway is not available
+    (a remote client session); callers then write through a Spark job instead.
+    """
+    jvm = getattr(spark, "_jvm", None)
+    jsc = getattr(spark, "_jsc", None)
+    if jvm is None or jsc is None:
+        return False
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    target = hadoop_path(path)
+    fs = target.getFileSystem(jsc.hadoopConfiguration())
+    hidden = hadoop_path(target.getParent(), f".{target.getName()}.tmp")
+    out = fs.create(hidden, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(hidden, target):
+        raise OSError(f"Could not commit {path}")
+    return True
+
+
 class StateTable:
     """A table at ``location`` with a fixed schema and partition columns."""
 
@@ -86,11 +112,18 @@ class StateTable:
         return self.spark.read.schema(self.schema).parquet(head["path"])
 
     def _append_log(self, version: int, path: str, operation: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(version, path, operation, list(self.partition_by), dt.datetime.now(dt.timezone.utc))],
-            COMMIT_LOG_SCHEMA,
-        )
-        entry.coalesce(1).write.mode("append").json(self._log_path)
+        record = {
+            "version": version,
+            "path": path,
+            "operation": operation,
+            "partition_by": list(self.partition_by),
+            "committed_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+        }
+        name = f"{self._log_path}/{version:08d}-{uuid.uuid4().hex[:8]}.json"
+        if not _write_small_file(self.spark, name, json.dumps(record) + "\n"):
+            entry = self.spark.createDataFrame([tuple(record.values())], COMMIT_LOG_SCHEMA.simpleString().replace(
+                "committed_at:timestamp", "committed_at:string"))
+            entry.coalesce(1).write.mode("append").json(self._log_path)
         self._known_head = {"version": version, "path": path}
 
     def commit(self, state: DataFrame, operation: str = "write") -> int:
