@@ -71,7 +71,7 @@ def json_array_element_field(json_text: Column | str, index: int, field: str) ->
 def is_complete_json_object(json_text: Column | str) -> Column:
     """True when the text parses as one JSON object; single quotes count like double quotes.
 
-    NULL text gives NULL.
+    NULL text is not an object.
     """
     c = _col(json_text)
     return c.isNotNull() & F.json_object_keys(c).isNotNull()
