@@ -70,22 +70,30 @@ def dedup_stream(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["seq"])
 
 
-def streaming_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicate the event stream into a Parquet sink and read the sink back."""
-    base = run_dir(spark, "stream-dedup")
-    writer = dedup_stream(event_stream(spark, folder)).writeStream.format("parquet").option("path", f"{base}/out")
+def streaming_dedup(
+    spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Deduplicate the event stream into a Parquet sink and read the sink back.
+
+    ``base`` holds the sink and the checkpoint; running again with the same ``base``
+    resumes where the last run stopped.
+    """
+    base = base or run_dir(spark, "stream-dedup")
+    writer = dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)).writeStream.format("parquet").option("path", f"{base}/out")
     run_available(writer.outputMode("append"), f"{base}/checkpoint")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{base}/out")
 
 
-def streaming_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_quarantine(
+    spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Route deduplicated streaming events to a clean sink and a quarantine sink.
 
     Each sink is its own exactly-once file-sink query with its own checkpoint, so a
     restart writes no row twice. Returns the quarantine sink.
     """
-    base = run_dir(spark, "stream-quarantine")
-    tagged = with_failed_rules(dedup_stream(event_stream(spark, folder)))
+    base = base or run_dir(spark, "stream-quarantine")
+    tagged = with_failed_rules(dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)))
     clean = tagged.filter(F.size("failed_rules") == 0).drop("failed_rules")
     quarantined = tagged.filter(F.size("failed_rules") > 0).select("seq", "id", "failed_rules")
     run_available(
@@ -122,13 +130,15 @@ def hourly_status_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def streaming_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_event_counts(
+    spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Hourly event counts per status over the deduplicated stream, late events included.
 
     No watermark drops late rows; the complete result (one row per hour and status,
     so bounded by the time span) is committed to a table each micro-batch.
     """
-    base = run_dir(spark, "stream-counts")
+    base = base or run_dir(spark, "stream-counts")
     table = StateTable(spark, f"{base}/table", EVENT_COUNTS_SCHEMA, partition_by=())
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -136,7 +146,7 @@ def streaming_event_counts(spark: SparkSession, folder: str) -> DataFrame:
         if not _already_committed(table, tag):
             table.commit(batch, tag)
 
-    counts = hourly_status_counts(dedup_stream(event_stream(spark, folder)))
+    counts = hourly_status_counts(dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)))
     run_available(counts.writeStream.outputMode("complete").foreachBatch(commit), f"{base}/checkpoint")
     if not table.exists():
         table.create_if_absent()
@@ -163,9 +173,11 @@ def latest_status_updates(events: DataFrame) -> DataFrame:
     return newest.select("id", F.col("_newest.status").alias("status"), F.col("_newest.event_time").alias("updated_at"))
 
 
-def streaming_latest_status(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_latest_status(
+    spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep each consumer's latest status in a table as events stream in."""
-    base = run_dir(spark, "stream-latest")
+    base = base or run_dir(spark, "stream-latest")
     table = StateTable(spark, f"{base}/table", LATEST_STATUS_SCHEMA, partition_by=())
     table.create_if_absent()
 
@@ -177,12 +189,14 @@ def streaming_latest_status(spark: SparkSession, folder: str) -> DataFrame:
         kept = current.join(batch.select("id"), "id", "left_anti")
         table.commit(kept.unionByName(batch.select("id", "status", "updated_at")), tag)
 
-    updates = latest_status_updates(event_stream(spark, folder))
+    updates = latest_status_updates(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
     run_available(updates.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/checkpoint")
     return table.read()
 
 
-def streaming_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_upsert_load(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Apply events continuously: each micro-batch's newest change per consumer is upserted.
 
     The consumers table starts from the stored state; every micro-batch commits one
@@ -199,5 +213,6 @@ def streaming_upsert_load(spark: SparkSession, folder: str) -> DataFrame:
         changes = newest_per_consumer(flatten_events(batch).filter(F.col("updated_at").isNotNull()))
         table.commit(state_columns(merge_changes(table.read(), changes)), tag)
 
-    run_available(event_stream(spark, folder).writeStream.foreachBatch(upsert), f"{base}/checkpoint")
+    stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(upsert), f"{base}/checkpoint")
     return table.read()
