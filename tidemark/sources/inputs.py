@@ -18,10 +18,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than that.
+
+    Parquet splits files at row-group boundaries, so a file written as one large row
+    group is read by one task, and the JSON parsing that follows would run in it
+    alone. A large input already has more splits than cores and is left as it is;
+    filters and column pruning still reach the scan below the round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_consumer_events(spark: SparkSession, folder: str) -> DataFrame:
     """The raw event envelope, read with its fixed schema (no inference pass)."""
     use_utc(spark)
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(folder, "consumer_events"))
+    return spread_small_scan(spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(folder, "consumer_events")))
 
 
 def read_consumer_state(spark: SparkSession, folder: str) -> DataFrame:
