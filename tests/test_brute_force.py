@@ -362,3 +362,198 @@ def test_approximate_quantiles_and_distinct_counts(spark, feed):
     errors = [abs(r.consumers_estimate - len(exact[r.event_date])) / len(exact[r.event_date]) for r in got.itertuples()]
     assert len(got) == len(exact)
     assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+YEAR_2024 = (T("2024-01-01"), T("2024-12-31 23:59:59"))
+EMAIL = __import__("re").compile(r"[A-Za-z0-9+_.-]+@(.+)")
+
+
+def _invalid_email(email):
+    return email is not None and not EMAIL.fullmatch(email)
+
+
+def _unverified(c):
+    return c["email_verification_status"] == "verified" and c["email_verified_at"] is None
+
+
+def test_gated_load_with_quarantine(spark, feed):
+    start, end = T("2024-01-01"), T("2024-06-30 23:59:59")
+    clean = [
+        c for c, e in zip(feed.changes, feed.events)
+        if c["updated_at"] and start <= c["updated_at"] <= end and None not in (e["id"], e["reason"], e["event"])
+    ]
+    latest = {k: c for k, c in ref.latest_per_id(clean, start, end).items()
+              if not _invalid_email(c["email"]) and not _unverified(c)}
+    _same_state(quality.gated_load_with_quarantine(spark, feed.folder), ref.apply_changes(feed.state, latest))
+
+
+def test_schema_conformance_report(spark, feed):
+    got = quality.schema_conformance_report(spark, feed.folder).toPandas().set_index("column_name")
+    nulls = {c: sum(1 for r in feed.changes if r[c] is None) for c in ref.COLUMNS}
+    assert dict(got["nulls"]) == nulls
+    failed = dict.fromkeys(ref.COLUMNS, 0)
+    for c, e in zip(feed.changes, feed.events):
+        body = ref.parse_object(e["event"]) or {}
+        verified_at = ref.wrapped_record(body.get("emailVerificationInfo")).get("verifiedAt")
+        failed["status"] += c["status"] is None and e["reason"] is not None
+        for col in ("created_at", "updated_at", "created_at_year"):
+            failed[col] += c[col] is None and e["timestamp"] is not None
+        failed["date_of_birth"] += c["date_of_birth"] is None and body.get("dateOfBirth") is not None
+        failed["email_verified_at"] += c["email_verified_at"] is None and verified_at is not None
+    assert dict(got["failed_parse"]) == failed
+    required = {"id", "status", "email", "phone", "created_at", "updated_at", "created_at_year"}
+    assert dict(got["violates"]) == {c: c in required and nulls[c] > 0 for c in ref.COLUMNS}
+
+
+def test_daily_event_volume_and_source_agent_counts(spark, feed):
+    per_day = collections.defaultdict(list)
+    per_pair = collections.defaultdict(list)
+    for c in feed.distinct_changes:
+        per_pair[(c["source"], c["agent"])].append(c)
+        if c["updated_at"]:
+            per_day[c["updated_at"].date()].append(c)
+
+    def statuses(cs):
+        return [sum(1 for c in cs if c["status"] == s) for s in ("enabled", "disabled", "closed")] + [
+            sum(1 for c in cs if c["status"] is None)
+        ]
+
+    expected = [(d, len(cs), len({c["id"] for c in cs if c["id"]}), *statuses(cs)) for d, cs in per_day.items()]
+    got = monitoring.daily_event_volume(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+    expected = [(s, a, len(cs), len({c["id"] for c in cs if c["id"]})) for (s, a), cs in per_pair.items()]
+    got = monitoring.events_by_source_agent(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+
+
+def test_verification_lag_quantiles(spark, feed):
+    lags = sorted(
+        (c["updated_at"] - c["email_verified_at"]).total_seconds()
+        for c in feed.distinct_changes if c["updated_at"] and c["email_verified_at"]
+    )
+    got = monitoring.approx_verification_lag_quantiles(spark, feed.folder).toPandas()
+    assert list(got["quantile"]) == [0.5, 0.9, 0.99]
+    n = len(lags)
+    for q, value in zip(got["quantile"], got["lag_seconds"]):
+        low = sum(1 for v in lags if v < value)
+        high = sum(1 for v in lags if v <= value)
+        assert low - 0.01 * n <= q * n <= high + 0.01 * n
+
+
+def _upsert_outcome(feed):
+    latest = ref.latest_per_id(feed.changes, *YEAR_2024)
+    after = ref.apply_changes(feed.state, latest)
+    kinds = {}
+    for k in after:
+        c = latest.get(k)
+        if k not in feed.state:
+            kinds[k] = "inserted"
+        elif c is not None and c["status"] is not None:
+            kinds[k] = "updated_closed" if c["status"] == "closed" else "updated_status"
+        else:
+            kinds[k] = "untouched"
+    return latest, after, kinds
+
+
+def test_load_change_log_and_summary(spark, feed):
+    latest, after, kinds = _upsert_outcome(feed)
+    expected = [(k, kinds[k], (feed.state.get(k) or {}).get("status"), after[k]["status"]) for k in after]
+    got = loads.load_change_log(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+    counts = collections.Counter(kinds.values())
+    dropped = sum(1 for k, c in latest.items() if k is not None and c["status"] is None)
+    expected = [(k, counts.get(k, 0)) for k in ("inserted", "updated_closed", "updated_status", "untouched")]
+    expected.append(("dropped_unmapped", dropped))
+    got = loads.load_change_summary(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+
+
+def test_touched_partitions_and_stage_counts(spark, feed):
+    _, after, _ = _upsert_outcome(feed)
+    per_year = collections.defaultdict(lambda: [0, 0, 0])
+    for k, row in feed.state.items():
+        per_year[row["created_at_year"]][0] += 1
+    for k, row in after.items():
+        per_year[row["created_at_year"]][1] += 1
+        if feed.state.get(k) != row:
+            per_year[row["created_at_year"]][2] += 1
+    expected = [(y, *v) for y, v in per_year.items() if v[2] > 0]
+    got = loads.touched_partitions(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+    in_interval = [c for c in feed.changes if c["updated_at"] and YEAR_2024[0] <= c["updated_at"] <= YEAR_2024[1]]
+    expected = [
+        ("table_before", len(feed.state)),
+        ("events_in_interval", len(in_interval)),
+        ("changes", len({c["id"] for c in in_interval})),
+        ("table_after", len(after)),
+    ]
+    got = loads.stage_row_counts(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+
+
+def test_changed_since_export(spark, feed):
+    _, after, _ = _upsert_outcome(feed)
+    exported = {k: r for k, r in after.items() if r["updated_at"] > T("2024-07-01")}
+    _same_state(loads.changed_since_export(spark, feed.folder), exported)
+
+
+def test_quarantine_rules(spark, feed):
+    expected = []
+    for c, e in zip(feed.changes, feed.events):
+        body = ref.parse_object(e["event"]) if e["event"] is not None else None
+        rules = [
+            ("null_id", e["id"] is None),
+            ("null_reason", e["reason"] is None),
+            ("null_event", e["event"] is None),
+            ("bad_timestamp", c["updated_at"] is None),
+            ("bad_payload", e["event"] is not None and body is None),
+            ("unmapped_reason", e["reason"] is not None and e["reason"] not in ref.STATUS),
+            ("bad_email", _invalid_email(c["email"])),
+            ("verified_without_time", _unverified(c)),
+        ]
+        failed = tuple(name for name, broken in rules if broken)
+        if failed:
+            expected.append((e["seq"], e["id"], failed))
+    got = quality.quarantine_bad_events(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+
+
+def test_accuracy_consistency_and_timeliness(spark, feed):
+    latest = list(ref.latest_per_id(feed.changes, T("2020-01-01"), T("2025-01-01")).values())
+    invalid = sum(1 for c in latest if _invalid_email(c["email"]))
+    assert quality.check_accuracy(spark, feed.folder).first().asDict() == {"violations": invalid, "passed": invalid == 0}
+    unverified = sum(1 for c in latest if _unverified(c))
+    assert quality.check_consistency(spark, feed.folder).first().asDict() == {
+        "violations": unverified, "passed": unverified == 0
+    }
+    newest = max(c["updated_at"] for c in feed.changes if c["updated_at"] and T("2020-01-01") <= c["updated_at"] <= T("2025-01-01"))
+    got = quality.check_timeliness(spark, feed.folder).first()
+    assert (got["newest"], got["cutoff"], got["passed"]) == (newest, T("2024-12-31"), newest > T("2024-12-31"))
+
+
+def test_state_vs_replay_mismatches(spark, tiny_feed):
+    replay = {}
+    for i in range(24):
+        start = dt.datetime(2023 + i // 12, i % 12 + 1, 1)
+        end = dt.datetime(2023 + (i + 1) // 12, (i + 1) % 12 + 1, 1)
+        replay = ref.apply_changes(replay, ref.latest_per_id(tiny_feed.changes, start, end))
+    rebuild = ref.apply_changes({}, ref.latest_per_id(tiny_feed.changes, T("2020-01-01"), T("2025-01-01")))
+    expected = []
+    for k in set(replay) | set(rebuild):
+        if k not in rebuild:
+            expected.append((k, "only_replay", ()))
+        elif k not in replay:
+            expected.append((k, "only_rebuild", ()))
+        else:
+            diff = tuple(c for c in ref.COLUMNS if c != "id" and replay[k][c] != rebuild[k][c])
+            if diff:
+                expected.append((k, "both", diff))
+    got = schedule.state_vs_replay_mismatches(spark, tiny_feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+
+
+def test_streaming_upsert_load_single_batch(spark, tiny_feed):
+    from tidemark.streaming import jobs
+
+    latest = ref.latest_per_id(tiny_feed.changes, dt.datetime.min, dt.datetime.max)
+    _same_state(jobs.streaming_upsert_load(spark, tiny_feed.folder), ref.apply_changes(tiny_feed.state, latest))
