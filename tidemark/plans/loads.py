@@ -34,7 +34,7 @@ from tidemark.operators.upsert import (
 from tidemark.schema import STATUS_BY_REASON
 from tidemark.session import run_dir, use_utc
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state, table_path
-from tidemark.sources.state_table import StateTable
+from tidemark.sources.state_table import StateTable, consumers_table
 
 # Intervals of the scheduled jobs, UTC, both ends included.
 FULL_HISTORY = ("2020-01-01 00:00:00", "2025-01-01 00:00:00")
@@ -55,7 +55,7 @@ def interval_changes(
 def seeded_table(spark: SparkSession, folder: str, purpose: str) -> StateTable:
     """A new consumers table whose first version is the stored ``consumer_state`` files."""
     use_utc(spark)
-    table = StateTable(spark, run_dir(spark, purpose))
+    table = consumers_table(spark, run_dir(spark, purpose))
     table.adopt(table_path(folder, "consumer_state"), "seed")
     return table
 
@@ -182,7 +182,7 @@ def rebuild_state_from_events(
 ) -> DataFrame:
     """Build the consumers table from scratch: an empty table plus one load of the whole history."""
     use_utc(spark)
-    table = StateTable(spark, run_dir(spark, "rebuild"))
+    table = consumers_table(spark, run_dir(spark, "rebuild"))
     table.create_if_absent()
     upsert_changes(table, _year_changes(spark, folder, start, end), operation="rebuild")
     return table.read()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.schema import CONSUMERS_SCHEMA, PARTITION_COLUMN
+from tidemark.schema import CONSUMERS_SCHEMA, KEY_COLUMN, PARTITION_COLUMN
 
 COMMIT_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -31,6 +31,9 @@ COMMIT_LOG_SCHEMA = T.StructType([
     T.StructField("operation", T.StringType()),
     T.StructField("partition_by", T.ArrayType(T.StringType())),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("bucket_by", T.StringType()),
+    T.StructField("buckets", T.IntegerType()),
+    T.StructField("catalog_name", T.StringType()),
 ])
 
 
@@ -60,7 +63,16 @@ def _write_small_file(spark: SparkSession, path: str, text: str) -> bool:
 
 
 class StateTable:
-    """A table at ``location`` with a fixed schema and partition columns."""
+    """A table at ``location`` with a fixed schema, partition columns and optional bucketing.
+
+    With ``bucket_by`` set, every snapshot is written hash-bucketed on that column
+    (``buckets`` buckets; by default the session's shuffle partition count when the
+    table object is made) and registered in the session catalog, so Spark reads it
+    already partitioned by the key. A merge on the key then shuffles only the batch
+    of changes, never the stored state, and writes each bucket from the task that
+    holds it. A snapshot registered by an earlier session is registered again from
+    its folder. Adopted files are read as they are, without bucketing.
+    """
 
     def __init__(
         self,
@@ -68,11 +80,15 @@ class StateTable:
         location: str,
         schema: T.StructType = CONSUMERS_SCHEMA,
         partition_by: Sequence[str] = (PARTITION_COLUMN,),
+        bucket_by: str | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.bucket_by = bucket_by
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._known_head = None
 
     @property
@@ -93,8 +109,8 @@ class StateTable:
         log = self.history()
         if log is None:
             return None
-        row = log.orderBy(F.col("version").desc()).select("version", "path").first()
-        self._known_head = None if row is None else {"version": row["version"], "path": row["path"]}
+        row = log.orderBy(F.col("version").desc()).first()
+        self._known_head = None if row is None else row.asDict()
         return self._known_head
 
     def current_version(self) -> int | None:
@@ -104,39 +120,70 @@ class StateTable:
     def exists(self) -> bool:
         return self._head() is not None
 
+    def _registered(self, head) -> str:
+        """The catalog name of a bucketed snapshot, registering its folder when needed."""
+        name = head["catalog_name"]
+        if not self.spark.catalog.tableExists(name):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            partitioned = (
+                f" PARTITIONED BY ({', '.join(f'`{c}`' for c in self.partition_by)})" if self.partition_by else ""
+            )
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partitioned}"
+                f" CLUSTERED BY (`{head['bucket_by']}`) INTO {head['buckets']} BUCKETS LOCATION '{head['path']}'"
+            )
+            if self.partition_by:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return name
+
     def read(self) -> DataFrame:
         """The committed state, always with the table's schema (also when empty)."""
         head = self._head()
         if head is None:
             raise ValueError(f"No table at {self.location}; create it first.")
+        if head.get("catalog_name"):
+            return self.spark.table(self._registered(head)).select(*self.schema.fieldNames())
         return self.spark.read.schema(self.schema).parquet(head["path"])
 
-    def _append_log(self, version: int, path: str, operation: str) -> None:
+    def _append_log(
+        self, version: int, path: str, operation: str, catalog_name: str | None = None
+    ) -> None:
         record = {
             "version": version,
             "path": path,
             "operation": operation,
             "partition_by": list(self.partition_by),
             "committed_at": dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+            "bucket_by": self.bucket_by if catalog_name else None,
+            "buckets": self.buckets if catalog_name else None,
+            "catalog_name": catalog_name,
         }
         name = f"{self._log_path}/{version:08d}-{uuid.uuid4().hex[:8]}.json"
         if not _write_small_file(self.spark, name, json.dumps(record) + "\n"):
-            entry = self.spark.createDataFrame([tuple(record.values())], COMMIT_LOG_SCHEMA.simpleString().replace(
+            entry = self.spark.createDataFrame([record], COMMIT_LOG_SCHEMA.simpleString().replace(
                 "committed_at:timestamp", "committed_at:string"))
             entry.coalesce(1).write.mode("append").json(self._log_path)
-        self._known_head = {"version": version, "path": path}
+        self._known_head = record
 
     def commit(self, state: DataFrame, operation: str = "write") -> int:
         """Write ``state`` as the new version and make it current; returns the version."""
         head = self._head()
         version = 0 if head is None else head["version"] + 1
-        path = f"{self.location}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        token = uuid.uuid4().hex[:8]
+        path = f"{self.location}/v{version:08d}-{token}"
         columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
         writer = state.select(*columns).write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
-        self._append_log(version, path, operation)
+        catalog_name = None
+        if self.bucket_by:
+            catalog_name = f"tidemark_snapshot_{uuid.uuid4().hex}"
+            writer.bucketBy(self.buckets, self.bucket_by).format("parquet").option("path", path).saveAsTable(
+                catalog_name
+            )
+        else:
+            writer.parquet(path)
+        self._append_log(version, path, operation, catalog_name)
         return version
 
     def adopt(self, path: str, operation: str = "adopt") -> int:
@@ -156,3 +203,8 @@ class StateTable:
     def truncate(self) -> int:
         """Commit an empty version: no rows, same schema and partitioning."""
         return self.commit(self.spark.createDataFrame([], self.schema), "truncate")
+
+
+def consumers_table(spark: SparkSession, location: str, buckets: int | None = None) -> StateTable:
+    """The consumers table: partitioned by creation year and bucketed by consumer id."""
+    return StateTable(spark, location, CONSUMERS_SCHEMA, (PARTITION_COLUMN,), bucket_by=KEY_COLUMN, buckets=buckets)

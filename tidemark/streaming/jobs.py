@@ -178,7 +178,7 @@ def streaming_latest_status(
 ) -> DataFrame:
     """Keep each consumer's latest status in a table as events stream in."""
     base = base or run_dir(spark, "stream-latest")
-    table = StateTable(spark, f"{base}/table", LATEST_STATUS_SCHEMA, partition_by=())
+    table = StateTable(spark, f"{base}/table", LATEST_STATUS_SCHEMA, partition_by=(), bucket_by="id")
     table.create_if_absent()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
