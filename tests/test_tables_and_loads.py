@@ -126,3 +126,26 @@ def test_json_round_trip_with_fixed_schema(spark, tiny):
     assert scan.malformed_lines() == 1
     got = scan.events.filter(F.col("seq").isNotNull())
     assert got.exceptAll(events).count() == 0 and events.exceptAll(got).count() == 0
+
+
+def test_bucketed_snapshot_is_read_without_shuffling_the_state(spark, sf001):
+    from tidemark.operators.upsert import merge_changes, state_columns
+    from tidemark.plans.loads import interval_changes
+    from tidemark.sources.inputs import read_consumer_state
+    from tidemark.sources.state_table import consumers_table
+
+    table = consumers_table(spark, run_dir(spark, "bucketed"))
+    table.commit(read_consumer_state(spark, sf001))
+    changes = interval_changes(read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024)
+    merged = state_columns(merge_changes(table.read(), changes))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan.split("SortMergeJoin")[1].split("\n")[1:3]
+    assert not any("Exchange" in line for line in stored_side), plan
+    expected = sorted(map(tuple, merged.collect()))
+    table.commit(merged)
+
+    # A later session finds the snapshot through the commit log and registers it again.
+    head = table.history().orderBy(F.col("version").desc()).first()
+    spark.sql(f"DROP TABLE {head['catalog_name']}")
+    reopened = consumers_table(spark, table.location)
+    assert sorted(map(tuple, reopened.read().collect())) == expected
