@@ -26,8 +26,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     alone. A large input already has more splits than cores and is left as it is;
     filters and column pruning still reach the scan below the round-robin exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDDs (remote clients) read as planned.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
