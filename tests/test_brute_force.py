@@ -557,3 +557,32 @@ def test_streaming_upsert_load_single_batch(spark, tiny_feed):
 
     latest = ref.latest_per_id(tiny_feed.changes, dt.datetime.min, dt.datetime.max)
     _same_state(jobs.streaming_upsert_load(spark, tiny_feed.folder), ref.apply_changes(tiny_feed.state, latest))
+
+
+def test_status_durations(spark, feed):
+    runs = _runs_of(_status_rows(feed), "status")
+    per_status = collections.defaultdict(list)
+    for (id_, c, _), following in zip(runs, runs[1:] + [(None, None, None)]):
+        end = following[1]["updated_at"] if following[0] == id_ else None
+        per_status[c["status"]].append(None if end is None else (end - c["updated_at"]).total_seconds())
+    expected = []
+    for status, lengths in per_status.items():
+        closed = [v for v in lengths if v is not None]
+        expected.append((status, len(lengths), len(closed), sum(closed) if closed else None,
+                         sum(closed) / len(closed) if closed else None))
+    got = history.status_durations(spark, feed.folder).toPandas()
+    want = pd.DataFrame(expected, columns=got.columns)
+    for frame in (got, want):
+        frame[["total_seconds", "avg_seconds"]] = frame[["total_seconds", "avg_seconds"]].astype(float).round(2)
+    assert canonical(got) == canonical(want)
+
+
+def test_backward_moves(spark, feed):
+    latest, after, kinds = _upsert_outcome(feed)
+    expected = [
+        (k, feed.state[k]["updated_at"], after[k]["updated_at"], kinds[k])
+        for k in feed.state
+        if after[k]["updated_at"] < feed.state[k]["updated_at"]
+    ]
+    got = loads.backward_moves(spark, feed.folder).toPandas()
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))

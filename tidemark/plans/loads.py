@@ -345,3 +345,24 @@ TIME_INTERVAL_FILTER_SQL = f"""
 SELECT * FROM consumer_events
 WHERE {EVENT_TIME_DUCKDB} BETWEEN TIMESTAMP '2023-11-01 00:00:00' AND TIMESTAMP '2024-08-01 00:00:00'
 """
+
+
+def backward_moves(
+    spark: SparkSession, folder: str, start: Instant = YEAR_2024[0], end: Instant = YEAR_2024[1]
+) -> DataFrame:
+    """Stored consumers whose updated_at the interval upsert would move backwards.
+
+    A late event can be the newest of its interval and still be older than the stored
+    row; the plain upsert applies it anyway. One row per such consumer, with the
+    stored and the new updated_at and the route that applied the change.
+    """
+    state = read_consumer_state(spark, folder)
+    merged = merge_changes(state, _year_changes(spark, folder, start, end), keep_old=("updated_at",))
+    return merged.filter(
+        F.col("was_stored") & (F.col("updated_at") < F.col("old_updated_at"))
+    ).select(
+        "id",
+        F.col("old_updated_at").alias("stored_updated_at"),
+        F.col("updated_at").alias("new_updated_at"),
+        "change_kind",
+    )
