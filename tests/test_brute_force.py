@@ -8,7 +8,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-import reference as ref
+import plain_rules as ref
 from helpers import canonical
 from tidemark.plans import consumers, history, loads, monitoring, quality, schedule
 
