@@ -149,3 +149,23 @@ def test_bucketed_snapshot_is_read_without_shuffling_the_state(spark, sf001):
     spark.sql(f"DROP TABLE {head['catalog_name']}")
     reopened = consumers_table(spark, table.location)
     assert sorted(map(tuple, reopened.read().collect())) == expected
+
+
+def test_load_attempts_are_logged_like_the_scheduler_log(spark, sf001):
+    from tidemark.sources.load_log import RUNS_SCHEMA, LoadLog
+
+    table = StateTable(spark, run_dir(spark, "logged-load"))
+    log = LoadLog(spark, f"{table.location}/_load_log")
+    events = _clean_events(spark)
+    loads.run_interval_load(table, events, "2024-01-01 00:00:00", "2024-12-31 23:59:59", log=log)
+    loads.run_interval_load(table, read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024, log=log)
+    runs = log.runs().orderBy("run_id").collect()
+    assert log.runs().schema == RUNS_SCHEMA
+    assert [(r["run_id"], r["outcome"], r["merges_committed"]) for r in runs] == [
+        (1, "succeeded", 1), (2, "gate_failed", 0)
+    ]
+    assert runs[0]["interval_start"] == dt.datetime(2024, 1, 1)
+    stages = {(r["run_id"], r["stage"]): r["rows"] for r in log.stages().collect()}
+    assert stages[(1, "table_after")] == 2 and (2, "table_after") not in stages
+    first_failure = log.checks().filter("run_id = 2 AND NOT passed").orderBy("ordinal").first()
+    assert first_failure["check_name"] == "completeness_envelope"

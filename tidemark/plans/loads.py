@@ -34,6 +34,7 @@ from tidemark.operators.upsert import (
 from tidemark.schema import STATUS_BY_REASON
 from tidemark.session import run_dir, use_utc
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state, table_path
+from tidemark.sources.load_log import LoadLog, utc_now_text
 from tidemark.sources.state_table import StateTable, consumers_table
 
 # Intervals of the scheduled jobs, UTC, both ends included.
@@ -293,6 +294,7 @@ def run_interval_load(
     end: Instant,
     status_by_reason: Mapping[str, str] = STATUS_BY_REASON,
     raise_on_failure: bool = False,
+    log: LoadLog | None = None,
 ) -> LoadResult:
     """Load one interval into ``table``: check, flatten, keep the newest change, gate, upsert.
 
@@ -300,12 +302,19 @@ def run_interval_load(
     of the envelope is checked before flattening and the whole gate passes before
     anything is written; a failing check leaves the table exactly as it was. The
     interval's batch and its changes are persisted, so the source is scanned once.
+    With a ``log``, the attempt is recorded with its outcome (succeeded, gate_failed or
+    crashed), its row counts per stage and its check results.
     """
-    table.create_if_absent()
-    stages: dict[str, int] = {"table_before": table.read().count()}
-    batch = filter_interval(events, start, end).persist(StorageLevel.MEMORY_AND_DISK)
+    started_at = utc_now_text()
+    run_id = log.next_run_id() if log is not None else None
+    stages: dict[str, int] = {}
+    report = None
+    batch = None
     changes = None
     try:
+        table.create_if_absent()
+        stages["table_before"] = table.read().count()
+        batch = filter_interval(events, start, end).persist(StorageLevel.MEMORY_AND_DISK)
         stages["events_in_interval"] = batch.count()
         checks = (envelope_check(batch),)
         if checks[0].passed:
@@ -315,15 +324,26 @@ def run_interval_load(
             checks += change_checks(changes)
         report = GateReport(checks)
         if not report.passed:
+            if log is not None:
+                log.record(run_id, start, end, started_at, "gate_failed", 0, stages, report.checks)
             if raise_on_failure:
                 raise QualityGateFailed(report)
             return LoadResult(table.read(), report, stages)
         version = upsert_changes(table, changes, operation="interval-load")
         state = table.read()
         stages["table_after"] = state.count()
+        if log is not None:
+            log.record(run_id, start, end, started_at, "succeeded", 1, stages, report.checks)
         return LoadResult(state, report, stages, version)
+    except QualityGateFailed:
+        raise
+    except Exception:
+        if log is not None:
+            log.record(run_id, start, end, started_at, "crashed", 0, stages, report.checks if report else None)
+        raise
     finally:
-        batch.unpersist()
+        if batch is not None:
+            batch.unpersist()
         if changes is not None:
             changes.unpersist()
 
@@ -336,7 +356,8 @@ def incremental_load(
     When a check fails nothing is written, so the table read back is the stored one.
     """
     table = seeded_table(spark, folder, "interval-load")
-    return run_interval_load(table, read_consumer_events(spark, folder), start, end).state
+    log = LoadLog(spark, f"{table.location}/_load_log")
+    return run_interval_load(table, read_consumer_events(spark, folder), start, end, log=log).state
 
 
 STATE_PREVIEW_SQL = "SELECT * FROM consumer_state ORDER BY id LIMIT 20"
