@@ -586,3 +586,52 @@ def test_backward_moves(spark, feed):
     ]
     got = loads.backward_moves(spark, feed.folder).toPandas()
     assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+
+
+def test_step_jobs_match_the_flattening(spark, feed):
+    from tidemark.plans import stages
+
+    by_seq = {c["seq"]: c for c in feed.changes}
+    address = stages.json_extract_address(spark, feed.folder).toPandas()
+    expected = [(c["seq"], c["address_line1"], c["address_line2"], c["address_city"], c["address_state"], c["address_zip"])
+                for c in feed.changes]
+    assert canonical(address) == canonical(pd.DataFrame(expected, columns=address.columns))
+    dates = stages.parse_birth_date(spark, feed.folder).toPandas()
+    assert canonical(dates[["seq", "date_of_birth"]]) == canonical(
+        pd.DataFrame([(c["seq"], c["date_of_birth"]) for c in feed.changes], columns=["seq", "date_of_birth"])
+    )
+    times = stages.parse_timestamps(spark, feed.folder).toPandas()
+    assert canonical(times[["seq", "created_at", "updated_at", "email_verified_at"]]) == canonical(pd.DataFrame(
+        [(c["seq"], c["created_at"], c["updated_at"], c["email_verified_at"]) for c in feed.changes],
+        columns=["seq", "created_at", "updated_at", "email_verified_at"],
+    ))
+    lifecycle = stages.lifecycle_timestamps(spark, feed.folder).toPandas()
+    assert canonical(lifecycle) == canonical(pd.DataFrame(
+        [(s, by_seq[s]["status"], by_seq[s]["created_at"], by_seq[s]["enabled_at"], by_seq[s]["disabled_at"],
+          by_seq[s]["closed_at"]) for s in lifecycle["seq"]],
+        columns=lifecycle.columns,
+    ))
+    fields = stages.json_extract_fields(spark, feed.folder).toPandas()
+    for column in ("email", "phone", "name1", "source", "agent"):
+        assert canonical(fields[["seq", column]]) == canonical(
+            pd.DataFrame([(c["seq"], c[column]) for c in feed.changes], columns=["seq", column])
+        )
+
+
+@pytest.mark.parametrize("job, statuses", [
+    ("merge_closed", ("closed",)),
+    ("merge_status_change", ("enabled", "disabled")),
+])
+def test_single_route_merges(spark, feed, job, statuses):
+    from tidemark.plans import stages
+
+    latest = ref.latest_per_id(feed.changes, *YEAR_2024)
+    routed = {k: c for k, c in latest.items() if c["status"] in statuses}
+    _same_state(getattr(stages, job)(spark, feed.folder), ref.apply_changes(feed.state, routed))
+
+
+def test_inserted_rows(spark, feed):
+    from tidemark.plans import stages
+
+    _, after, kinds = _upsert_outcome(feed)
+    _same_state(stages.merge_insert_new(spark, feed.folder), {k: after[k] for k, v in kinds.items() if v == "inserted"})
