@@ -65,21 +65,39 @@ def _already_committed(table: StateTable, tag: str) -> bool:
 # ---------------------------------------------------------------------------
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """Drop redelivered records: one row per offset, however late the copy arrives."""
-    return events.dropDuplicates(["seq"])
+def dedup_stream(events: DataFrame, landing_delay_hours: int | None = None) -> DataFrame:
+    """Drop redelivered records: one row per offset, however late the copy arrives.
+
+    By default every offset stays in the state store. A copy repeats its record's
+    ``received_at``, so where records land roughly in ``received_at`` order,
+    ``landing_delay_hours`` bounds the state: offsets are forgotten once the watermark
+    on ``received_at`` passes them, and a later copy is then dropped as late. A first
+    delivery landing more than that delay out of order would be dropped too, which is
+    why the bound is opt-in.
+    """
+    if landing_delay_hours is None:
+        return events.dropDuplicates(["seq"])
+    return events.withWatermark("received_at", f"{landing_delay_hours} hours").dropDuplicatesWithinWatermark(
+        ["seq"]
+    )
 
 
 def streaming_dedup(
-    spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    base: str | None = None,
+    max_files_per_trigger: int | None = None,
+    landing_delay_hours: int | None = None,
 ) -> DataFrame:
     """Deduplicate the event stream into a Parquet sink and read the sink back.
 
     ``base`` holds the sink and the checkpoint; running again with the same ``base``
-    resumes where the last run stopped.
+    resumes where the last run stopped. ``landing_delay_hours`` bounds the state (see
+    :func:`dedup_stream`).
     """
     base = base or run_dir(spark, "stream-dedup")
-    writer = dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)).writeStream.format("parquet").option("path", f"{base}/out")
+    stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    writer = dedup_stream(stream, landing_delay_hours).writeStream.format("parquet").option("path", f"{base}/out")
     run_available(writer.outputMode("append"), f"{base}/checkpoint")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{base}/out")
 
