@@ -23,7 +23,7 @@ from tidemark.functions.time import Instant, instant
 from tidemark.operators.flatten import transform_events as flatten_events
 from tidemark.operators.interval import time_interval_filter as filter_interval
 from tidemark.operators.latest import latest_event_per_key as newest_per_consumer
-from tidemark.operators.quality import GateReport, QualityGateFailed, change_checks, envelope_check
+from tidemark.operators.quality import GateReport, QualityGateFailed, change_checks, counted_envelope_check
 from tidemark.operators.upsert import (
     CONSUMER_ROUTES,
     PARTIAL_ROUTES,
@@ -315,8 +315,8 @@ def run_interval_load(
         table.create_if_absent()
         stages["table_before"] = table.read().count()
         batch = filter_interval(events, start, end).persist(StorageLevel.MEMORY_AND_DISK)
-        stages["events_in_interval"] = batch.count()
-        checks = (envelope_check(batch),)
+        stages["events_in_interval"], envelope = counted_envelope_check(batch)
+        checks = (envelope,)
         if checks[0].passed:
             changes = newest_per_consumer(flatten_events(batch, status_by_reason))
             changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
