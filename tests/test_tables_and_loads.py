@@ -136,8 +136,10 @@ def test_bucketed_snapshot_is_read_without_shuffling_the_state(spark, sf001):
 
     table = consumers_table(spark, run_dir(spark, "bucketed"))
     table.commit(read_consumer_state(spark, sf001))
+    assert table.buckets != int(spark.conf.get("spark.sql.shuffle.partitions"))
     changes = interval_changes(read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024)
-    merged = state_columns(merge_changes(table.read(), changes))
+    state, aligned = table.co_partition(changes)
+    merged = state_columns(merge_changes(state, aligned))
     plan = merged._jdf.queryExecution().executedPlan().toString()
     stored_side = plan.split("SortMergeJoin")[1].split("\n")[1:3]
     assert not any("Exchange" in line for line in stored_side), plan

@@ -69,7 +69,8 @@ def upsert_changes(
     operation: str = "upsert",
 ) -> int:
     """Merge ``changes`` into the table's current state and commit it as one new version."""
-    merged = merge_changes(table.read(), changes, routes, newer_than=newer_than)
+    state, changes = table.co_partition(changes)
+    merged = merge_changes(state, changes, routes, newer_than=newer_than)
     return table.commit(state_columns(merged), operation)
 
 

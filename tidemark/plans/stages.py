@@ -154,7 +154,7 @@ def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored state as a new consumers table (partitioned by year, bucketed by id)."""
     use_utc(spark)
     table = consumers_table(spark, run_dir(spark, "table-write"))
-    table.commit(read_consumer_state(spark, folder), "write")
+    table.commit(read_consumer_state(spark, folder).repartition(table.buckets, table.bucket_by), "write")
     return table.read()
 
 

@@ -66,12 +66,12 @@ class StateTable:
     """A table at ``location`` with a fixed schema, partition columns and optional bucketing.
 
     With ``bucket_by`` set, every snapshot is written hash-bucketed on that column
-    (``buckets`` buckets; by default the session's shuffle partition count when the
-    table object is made) and registered in the session catalog, so Spark reads it
-    already partitioned by the key. A merge on the key then shuffles only the batch
-    of changes, never the stored state, and writes each bucket from the task that
-    holds it. A snapshot registered by an earlier session is registered again from
-    its folder. Adopted files are read as they are, without bucketing.
+    (``buckets`` buckets; by default one per core of the cluster) and registered in the
+    session catalog, so Spark reads it already partitioned by the key. A merge that
+    hashes its changes into the same number of partitions (:meth:`co_partition`) then
+    shuffles only the changes, never the stored state, and writes each bucket from the
+    task that holds it. A snapshot registered by an earlier session is registered again
+    from its folder. Adopted files are read as they are, without bucketing.
     """
 
     def __init__(
@@ -88,7 +88,7 @@ class StateTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self.bucket_by = bucket_by
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
         self._known_head = None
 
     @property
@@ -145,6 +145,28 @@ class StateTable:
             return self.spark.table(self._registered(head)).select(*self.schema.fieldNames())
         return self.spark.read.schema(self.schema).parquet(head["path"])
 
+    def read_partitioned(self) -> DataFrame:
+        """The current state, hash-partitioned on the bucket column into the table's buckets.
+
+        A bucketed snapshot is read as it is; a snapshot without those buckets (adopted
+        files) is shuffled once. Without ``bucket_by`` this is :meth:`read`.
+        """
+        state = self.read()
+        head = self._head()
+        if self.bucket_by and not (head.get("catalog_name") and head.get("buckets") == self.buckets):
+            state = state.repartition(self.buckets, self.bucket_by)
+        return state
+
+    def co_partition(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The current state and ``changes`` hash-partitioned alike on the bucket column.
+
+        Only the changes are shuffled when the snapshot is bucketed, so a merge on the
+        key reads the stored state where it lies and writes each bucket from one task.
+        """
+        if not self.bucket_by:
+            return self.read(), changes
+        return self.read_partitioned(), changes.repartition(self.buckets, self.bucket_by)
+
     def _append_log(
         self, version: int, path: str, operation: str, catalog_name: str | None = None
     ) -> None:

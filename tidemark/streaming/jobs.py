@@ -27,8 +27,7 @@ from tidemark.functions.events import parse_event_time, status_from_reason
 from tidemark.operators.flatten import transform_events as flatten_events
 from tidemark.operators.latest import latest_event_per_key as newest_per_consumer
 from tidemark.operators.quarantine import with_failed_rules
-from tidemark.operators.upsert import merge_changes, state_columns
-from tidemark.plans.loads import seeded_table
+from tidemark.plans.loads import seeded_table, upsert_changes
 from tidemark.schema import ENVELOPE_SCHEMA
 from tidemark.session import run_dir, use_utc
 from tidemark.sources.state_table import StateTable
@@ -229,7 +228,7 @@ def streaming_upsert_load(
         if _already_committed(table, tag):
             return
         changes = newest_per_consumer(flatten_events(batch).filter(F.col("updated_at").isNotNull()))
-        table.commit(state_columns(merge_changes(table.read(), changes)), tag)
+        upsert_changes(table, changes, operation=tag)
 
     stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert), f"{base}/checkpoint")
