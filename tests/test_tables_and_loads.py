@@ -171,3 +171,16 @@ def test_load_attempts_are_logged_like_the_scheduler_log(spark, sf001):
     assert stages[(1, "table_after")] == 2 and (2, "table_after") not in stages
     first_failure = log.checks().filter("run_id = 2 AND NOT passed").orderBy("ordinal").first()
     assert first_failure["check_name"] == "completeness_envelope"
+
+
+def test_superseded_snapshots_leave_the_catalog_but_keep_their_files(spark, tiny):
+    from tidemark.sources.inputs import read_consumer_state
+    from tidemark.sources.state_table import consumers_table
+
+    table = consumers_table(spark, run_dir(spark, "catalog-hygiene"))
+    table.commit(read_consumer_state(spark, tiny))
+    first = table.history().first()
+    table.truncate()
+    assert not spark.catalog.tableExists(first["catalog_name"])
+    assert spark.read.parquet(first["path"]).count() == read_consumer_state(spark, tiny).count()
+    assert table.read().count() == 0

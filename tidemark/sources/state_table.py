@@ -206,13 +206,21 @@ class StateTable:
         else:
             writer.parquet(path)
         self._append_log(version, path, operation, catalog_name)
+        self._forget(head)
         return version
 
+    def _forget(self, head) -> None:
+        """Drop the catalog entry of a superseded snapshot (an external table: its files stay)."""
+        name = head.get("catalog_name") if head else None
+        if name:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def adopt(self, path: str, operation: str = "adopt") -> int:
         """Register existing Parquet files with the table's schema as the new version, without copying."""
         head = self._head()
         version = 0 if head is None else head["version"] + 1
         self._append_log(version, path, operation)
+        self._forget(head)
         return version
 
     def create_if_absent(self) -> bool:
