@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_documents, words_of
-from tidemark.session import run_dir
+from tidemark.llm.tables import read_documents, stored, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -133,10 +132,7 @@ def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] =
     ``columns``, so their names can't clash), ``host``, the ``MEASURES``, ``base_failed``,
     ``host_failed`` and ``kept``.
     """
-    spark = docs.sparkSession
-    path = run_dir(spark, "host-quality")
-    measure(docs, host, columns).withColumn("base_failed", _failed()).write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = stored(measure(docs, host, columns).withColumn("base_failed", _failed()), "host-quality")
     verdicts = judge_hosts(measured).filter("host_failed").select("host", "host_failed")
     return (
         measured.join(verdicts, "host", "left")

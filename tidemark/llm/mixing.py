@@ -17,8 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_documents, words_of
-from tidemark.session import run_dir
+from tidemark.llm.tables import read_documents, stored, words_of
 
 #: Sources in the order of their names take these weights in turn.
 WEIGHTS = (1, 2, 3)
@@ -71,9 +70,7 @@ def virtual_times(docs: DataFrame, columns: list[str], seed: int = SEED) -> Data
         order.alias("order"),
         F.shiftright(order, 64 - bits).alias("block"),
     )
-    totals_path = run_dir(docs.sparkSession, "mix-totals")
-    sized.groupBy(*_SOURCE, "block").agg(F.sum("size").alias("block_size")).write.parquet(totals_path)
-    totals = docs.sparkSession.read.parquet(totals_path)
+    totals = stored(sized.groupBy(*_SOURCE, "block").agg(F.sum("size").alias("block_size")), "mix-totals")
     earlier = Window.partitionBy(*_SOURCE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = totals.withColumn("earlier", F.coalesce(F.sum("block_size").over(earlier), F.lit(0))).join(
         source_targets(totals.groupBy(*_SOURCE).agg(F.sum("block_size").alias("source_size"))), _SOURCE
@@ -127,9 +124,7 @@ def fair_mix(docs: DataFrame, columns: list[str], seed: int = SEED) -> DataFrame
     no words. Rows that repeat in full are sent together. Returns ``row`` (a struct of
     ``columns``, so their names can't clash), ``size``, ``source_size``, ``target``, ``copies``.
     """
-    path = run_dir(docs.sparkSession, "mix-queue")
-    virtual_times(docs, columns, seed).withColumn("finish", _finish_times()).write.parquet(path)
-    queued = docs.sparkSession.read.parquet(path)
+    queued = stored(virtual_times(docs, columns, seed).withColumn("finish", _finish_times()), "mix-queue")
     cut = budget_time(queued)
     return queued.withColumn("copies", F.filter("finish", lambda time: time <= cut)).drop("finish", "sent")
 

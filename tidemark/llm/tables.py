@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import run_dir
+
 #: Everything that is not ASCII white space belongs to a word.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -27,3 +29,14 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def words_of(text: Column) -> Column:
     """The words of a text as an array; empty for NULL, empty and all-space texts."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
+
+
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to a new place in the shared folder and read it from there.
+
+    What follows is then planned and run from the written rows: nothing before it runs twice, and
+    a lost executor costs only the tasks it was running.
+    """
+    path = run_dir(frame.sparkSession, purpose)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
