@@ -124,6 +124,10 @@ def judge_hosts(measured: DataFrame) -> DataFrame:
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_failed", F.col("failure_rate") > HOST_LIMIT)
 
 
+def _rated(docs: DataFrame, host: str, columns: Sequence[str]) -> DataFrame:
+    return measure(docs, host, columns).withColumn("base_failed", _failed())
+
+
 def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] = ("*",)) -> DataFrame:
     """Judge every row of ``docs`` by its own text and by its host.
 
@@ -132,18 +136,23 @@ def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] =
     ``columns``, so their names can't clash), ``host``, the ``MEASURES``, ``base_failed``,
     ``host_failed`` and ``kept``.
     """
-    measured = stored(measure(docs, host, columns).withColumn("base_failed", _failed()), "host-quality")
-    verdicts = judge_hosts(measured).filter("host_failed").select("host", "host_failed")
+    rated = stored(_rated(docs, host, columns), "host-quality")
+    verdicts = judge_hosts(rated).filter("host_failed").select("host", "host_failed")
     return (
-        measured.join(verdicts, "host", "left")
+        rated.join(verdicts, "host", "left")
         .withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))
     )
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass their own rules and come from a host that passes."""
-    return apply_rules(docs).filter("kept").select("doc.*")
+def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The rows of ``docs`` that pass their own rules and come from a host that passes.
+
+    Texts are measured a second time instead of being stored with their measures.
+    """
+    failed = judge_hosts(stored(_rated(docs, host, [host]), "host-quality")).filter("host_failed")
+    good = _rated(docs, host, ["*"]).filter("NOT base_failed")
+    return good.join(failed.select("host"), "host", "left_anti").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

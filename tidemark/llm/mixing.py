@@ -117,21 +117,33 @@ def budget_time(queued: DataFrame) -> float:
     return cut if cut is not None else following / steps
 
 
+def _queue(docs: DataFrame, columns: list[str], seed: int) -> DataFrame:
+    return virtual_times(docs, columns, seed).withColumn("finish", _finish_times())
+
+
+def _taken(queued: DataFrame, until: float) -> DataFrame:
+    return queued.withColumn("copies", F.filter("finish", lambda time: time <= until)).drop("finish", "sent")
+
+
 def fair_mix(docs: DataFrame, columns: list[str], seed: int = SEED) -> DataFrame:
     """Queue ``docs`` and say which ``copies`` (finish times) of each row are in the mix.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; NULL is a source of its own, NULL texts have
-    no words. Rows that repeat in full are sent together. Returns ``row`` (a struct of
-    ``columns``, so their names can't clash), ``size``, ``source_size``, ``target``, ``copies``.
+    no words. Rows that repeat in full are sent together. An empty table gives an empty mix. Returns
+    ``row`` (a struct of ``columns``, so their names can't clash), ``size``, ``source_size``,
+    ``target``, ``copies``.
     """
-    queued = stored(virtual_times(docs, columns, seed).withColumn("finish", _finish_times()), "mix-queue")
-    cut = budget_time(queued)
-    return queued.withColumn("copies", F.filter("finish", lambda time: time <= cut)).drop("finish", "sent")
+    queued = stored(_queue(docs, columns, seed), "mix-queue")
+    return _taken(queued, budget_time(queued))
 
 
 def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
-    """The mix itself: the rows of ``docs``, repeated as often as they are taken, in mixed order."""
-    mixed = fair_mix(docs, docs.columns, seed)
+    """The mix itself: the rows of ``docs``, repeated as often as they are taken, in mixed order.
+
+    The budget is found on a queue without texts; only then are the texts moved.
+    """
+    until = budget_time(stored(_queue(docs, ["doc_id"], seed), "mix-queue"))
+    mixed = _taken(_queue(docs, docs.columns, seed), until)
     return mixed.select("row", F.explode("copies").alias("finish")).orderBy("finish").select("row.*")
 
 
