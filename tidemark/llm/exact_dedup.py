@@ -72,7 +72,7 @@ def digest_state(spark: SparkSession, landed: str, checkpoint: str, files_per_ba
     state = session.read.format("statestore").load(checkpoint)
     first, members = (f"value.`{field.name}`" for field in state.schema["value"].dataType.fields)
     key = state.schema["key"].dataType.fields[0].name
-    path = f"{checkpoint}-state"
+    path = run_dir(spark, "digest-state")
     state.select(
         F.col(f"key.`{key}`").alias("digest"), F.col(first).alias("first"), F.col(members).alias("members")
     ).write.parquet(path)
