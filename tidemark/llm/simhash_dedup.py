@@ -128,7 +128,7 @@ def link_fingerprints(values: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     sized = sharded.withColumn("members", members).filter("members > 1")
     cut_again = (
         sized.filter(F.col("members") > SHARD_MEMBERS)
-        .select("shard", "value", F.explode(_shards(F.col("value"), 4 * radius, radius)).alias("part"))
+        .select("shard", "value", F.explode(_shards(F.col("value"), radius + 3, radius)).alias("part"))
         .select(F.xxhash64("shard", "part").alias("shard"), "value")
         .withColumn("members", members)
         .filter("members > 1")
