@@ -96,3 +96,17 @@ def test_email_and_phone_normalisation(spark):
     assert _one_column(spark, ["+81-90-1234-5678", "090 1234", "n/a", None], phone_digits) == [
         "819012345678", "0901234", None, None
     ]
+
+
+def test_interval_bounds_with_offsets_and_at_the_end_of_the_calendar(spark):
+    from tidemark.operators.interval import time_interval_filter
+
+    times = ["2024-03-04T23:30:00Z", "2024-03-06T00:30:00+14:00", "2024-03-08T00:00:00Z", "2024-03-05T00:00:00Z\n"]
+    events = spark.createDataFrame([(t,) for t in times], "timestamp string")
+
+    def kept(start, end):
+        return [row.timestamp for row in time_interval_filter(events, start, end).collect()]
+
+    assert kept("2024-03-05T13:00:00+14:00", "2024-03-05T08:45:00+09:00") == times[:1]
+    assert kept("2024-03-07T00:00:00-12:00", "9999-12-31") == [times[2]]
+    assert kept("0001-01-01", "2024-03-07T23:00:00-12:00") == times[:3]

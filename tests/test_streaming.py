@@ -68,16 +68,8 @@ def test_quarantine_sink_holds_each_bad_record_once(spark, events):
     assert got["seq"].is_unique
 
 
-def test_bounded_dedup_state_drops_every_copy_when_files_land_in_order(spark, events):
-    ordered = events
-    landing = run_dir(spark, "landing-ordered")
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    with_rank = ordered.withColumn("_piece", F.ntile(3).over(Window.orderBy("received_at")))
-    for piece in range(1, 4):
-        staging = f"{landing}/_staging-{piece}"
-        with_rank.filter(F.col("_piece") == piece).drop("_piece").coalesce(1).write.parquet(staging)
-        src = jvm.org.apache.hadoop.fs.Path(spark.read.parquet(staging).inputFiles()[0])
-        src.getFileSystem(conf).rename(src, jvm.org.apache.hadoop.fs.Path(f"{landing}/consumer_events-{piece:03d}.parquet"))
-    got = jobs.streaming_dedup(spark, landing, max_files_per_trigger=1, landing_delay_hours=24).toPandas()
+def test_streams_read_a_folder_of_part_files(spark, events):
+    folder = run_dir(spark, "landing-parts")
+    events.repartition(4).write.parquet(f"{folder}/consumer_events.parquet")
+    got = jobs.streaming_dedup(spark, folder, max_files_per_trigger=1).toPandas()
     assert canonical(got) == canonical(dedup_redeliveries(events).toPandas())

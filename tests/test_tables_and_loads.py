@@ -119,7 +119,7 @@ def test_quarantine_splits_every_row_exactly_once(spark, sf001):
 def test_json_round_trip_with_fixed_schema(spark, tiny):
     events = read_consumer_events(spark, tiny)
     landing = run_dir(spark, "json-test")
-    write_json_events(events, landing, files=3)
+    write_json_events(events, landing)
     # A made-up malformed line landing next to the good ones.
     spark.createDataFrame([("{not json",)], "value string").coalesce(1).write.text(f"{landing}/bad")
     scan = read_json_events(spark, f"{landing}/*")

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import argparse
 import sys
+from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import consumers, history, loads, monitoring, quality, schedule
+from tidemark.plans import consumers, history, loads, monitoring, quality, schedule, stages
 from tidemark.streaming import jobs as streaming
 
-MODULES = (loads, quality, monitoring, schedule, history, consumers, streaming)
+MODULES = (loads, quality, monitoring, schedule, history, consumers, stages, streaming)
 
 
 def find_job(name: str):
@@ -28,6 +29,13 @@ def find_job(name: str):
     raise SystemExit(f"Unknown job {name!r}")
 
 
+def typed(job, name: str, text: str):
+    """A parameter's text as the number that the job declares, or as it is."""
+    hint = get_type_hints(job).get(name, str)
+    declared = get_args(hint) or (hint,)
+    return next((kind(text) for kind in (int, float) if kind in declared), text)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tidemark", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="job name, for example conditional_upsert or quality_gate")
@@ -36,11 +44,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    for key in ("rows", "k", "days", "baseline_days", "window_hours", "months", "accuracy"):
-        if key in params:
-            params[key] = int(params[key])
+    job = find_job(args.job)
+    params = {name: typed(job, name, text) for name, text in params.items()}
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
-    result = find_job(args.job)(spark, args.folder, **params)
+    result = job(spark, args.folder, **params)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -15,10 +15,10 @@ from tidemark.schema import STATUS_BY_REASON
 
 # ISO-8601 event times: date, 'T' or space, hh:mm:ss, an optional fraction and an
 # optional 'Z' or +hh:mm / -hh:mm offset. Epoch numbers and other text are not times.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 # Calendar dates written as yyyy-mm-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -30,4 +30,4 @@ def to_datetime(value: Instant) -> dt.datetime:
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
-    return dt.datetime.fromisoformat(value.replace("Z", "+00:00")).replace(tzinfo=None)
+    return to_datetime(parsed) if (parsed := dt.datetime.fromisoformat(value)).tzinfo else parsed

@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 
 from tidemark.session import shared_dir
 
-MAX_ROUNDS = 100
 
-
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``link_key`` (one row
@@ -35,7 +33,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
     links = links.persist(StorageLevel.MEMORY_AND_DISK)
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     try:
-        for _ in range(max_rounds):
+        while True:
             key_labels = (
                 links.join(labels, "node")
                 .groupBy("link_key")
@@ -61,8 +59,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = M
             labels = jumped.select("node", "label")
             if moved == 0:
                 break
-        else:
-            raise RuntimeError(f"Components did not settle within {max_rounds} rounds")
     finally:
         links.unpersist()
     return labels.select("node", F.col("label").alias("component"))

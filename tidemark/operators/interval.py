@@ -20,12 +20,16 @@ def text_prefilter(time_column: str, start: Instant, end: Instant):
     ISO-8601 text sorts like time once the zone offset is allowed for, so every
     text inside the interval lies between the day before ``start`` and two days after
     ``end``. The exact test follows after parsing; this only lets the scan skip
-    row groups whose time text is far outside the interval.
+    row groups whose time text is far outside the interval. A side that would leave the
+    calendar is open.
     """
-    low = (to_datetime(start) - _MAX_OFFSET).strftime("%Y-%m-%d")
-    high = (to_datetime(end) + 2 * _MAX_OFFSET).strftime("%Y-%m-%d")
     c = F.col(time_column)
-    return (c >= F.lit(low)) & (c < F.lit(high))
+    bounds = c.isNotNull()
+    if (low := to_datetime(start)) - dt.datetime.min >= _MAX_OFFSET:
+        bounds &= c >= F.lit((low - _MAX_OFFSET).date().isoformat())
+    if dt.datetime.max - (high := to_datetime(end)) >= 2 * _MAX_OFFSET:
+        bounds &= c < F.lit((high + 2 * _MAX_OFFSET).date().isoformat())
+    return bounds
 
 
 def time_interval_filter(
@@ -40,8 +44,3 @@ def time_interval_filter(
     return events.filter(text_prefilter(time_column, start, end)).filter(
         parsed.between(instant(start), instant(end))
     )
-
-
-def changes_in_interval(changes: DataFrame, start: Instant, end: Instant, time_column: str = "updated_at") -> DataFrame:
-    """Flattened change rows whose (parsed) event time lies in ``[start, end]``."""
-    return changes.filter(F.col(time_column).between(instant(start), instant(end)))

@@ -361,6 +361,16 @@ def incremental_load(
     return run_interval_load(table, read_consumer_events(spark, folder), start, end, log=log).state
 
 
+def load_interval(
+    spark: SparkSession, folder: str, start: Instant = FIRST_HALF_2024[0], end: Instant = FIRST_HALF_2024[1]
+) -> DataFrame:
+    """The same load as a job of its own: it fails, naming the first failed check, if the gate does."""
+    table = seeded_table(spark, folder, "interval-load")
+    log = LoadLog(spark, f"{table.location}/_load_log")
+    events = read_consumer_events(spark, folder)
+    return run_interval_load(table, events, start, end, raise_on_failure=True, log=log).state
+
+
 STATE_PREVIEW_SQL = "SELECT * FROM consumer_state ORDER BY id LIMIT 20"
 
 TIME_INTERVAL_FILTER_SQL = f"""

@@ -36,12 +36,15 @@ from tidemark.sources.state_table import StateTable
 def event_stream(
     spark: SparkSession, folder: str, table: str = "consumer_events", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` landing in ``folder``, with the envelope schema."""
+    """Stream ``table`` as it lands in ``folder``, with the envelope schema.
+
+    The table may be one file, several files whose names begin with its own, or a folder of part files.
+    """
     use_utc(spark)
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -64,21 +67,12 @@ def _already_committed(table: StateTable, tag: str) -> bool:
 # ---------------------------------------------------------------------------
 
 
-def dedup_stream(events: DataFrame, landing_delay_hours: int | None = None) -> DataFrame:
+def dedup_stream(events: DataFrame) -> DataFrame:
     """Drop redelivered records: one row per offset, however late the copy arrives.
 
-    By default every offset stays in the state store. A copy repeats its record's
-    ``received_at``, so where records land roughly in ``received_at`` order,
-    ``landing_delay_hours`` bounds the state: offsets are forgotten once the watermark
-    on ``received_at`` passes them, and a later copy is then dropped as late. A first
-    delivery landing more than that delay out of order would be dropped too, which is
-    why the bound is opt-in.
+    Every offset stays in the state store, so large feeds need the RocksDB one.
     """
-    if landing_delay_hours is None:
-        return events.dropDuplicates(["seq"])
-    return events.withWatermark("received_at", f"{landing_delay_hours} hours").dropDuplicatesWithinWatermark(
-        ["seq"]
-    )
+    return events.dropDuplicates(["seq"])
 
 
 def streaming_dedup(
@@ -86,17 +80,15 @@ def streaming_dedup(
     folder: str,
     base: str | None = None,
     max_files_per_trigger: int | None = None,
-    landing_delay_hours: int | None = None,
 ) -> DataFrame:
     """Deduplicate the event stream into a Parquet sink and read the sink back.
 
     ``base`` holds the sink and the checkpoint; running again with the same ``base``
-    resumes where the last run stopped. ``landing_delay_hours`` bounds the state (see
-    :func:`dedup_stream`).
+    resumes where the last run stopped.
     """
     base = base or run_dir(spark, "stream-dedup")
     stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
-    writer = dedup_stream(stream, landing_delay_hours).writeStream.format("parquet").option("path", f"{base}/out")
+    writer = dedup_stream(stream).writeStream.format("parquet").option("path", f"{base}/out")
     run_available(writer.outputMode("append"), f"{base}/checkpoint")
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{base}/out")
 
