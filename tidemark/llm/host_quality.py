@@ -151,7 +151,10 @@ def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
     Texts are measured a second time instead of being stored with their measures.
     """
     failed = judge_hosts(stored(_rated(docs, host, [host]), "host-quality")).filter("host_failed")
-    good = _rated(docs, host, ["*"]).filter("NOT base_failed")
+    # Spark moves a filter below what it filters on, where every use of the words would split the text
+    # again; a column that isn't deterministic keeps the filter above.
+    rated = _rated(docs, host, ["*"]).withColumn("place", F.monotonically_increasing_id())
+    good = rated.filter("NOT base_failed AND place >= 0")
     return good.join(failed.select("host"), "host", "left_anti").select("doc.*")
 
 
