@@ -124,10 +124,6 @@ def judge_hosts(measured: DataFrame) -> DataFrame:
     return hosts.withColumn("failure_rate", shrunk).withColumn("host_failed", F.col("failure_rate") > HOST_LIMIT)
 
 
-def _rated(docs: DataFrame, host: str, columns: Sequence[str]) -> DataFrame:
-    return measure(docs, host, columns).withColumn("base_failed", _failed())
-
-
 def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] = ("*",)) -> DataFrame:
     """Judge every row of ``docs`` by its own text and by its host.
 
@@ -136,7 +132,7 @@ def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] =
     ``columns``, so their names can't clash), ``host``, the ``MEASURES``, ``base_failed``,
     ``host_failed`` and ``kept``.
     """
-    rated = stored(_rated(docs, host, columns), "host-quality")
+    rated = stored(measure(docs, host, columns).withColumn("base_failed", _failed()), "host-quality")
     verdicts = judge_hosts(rated).filter("host_failed").select("host", "host_failed")
     return (
         rated.join(verdicts, "host", "left")
@@ -146,16 +142,8 @@ def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] =
 
 
 def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass their own rules and come from a host that passes.
-
-    Texts are measured a second time instead of being stored with their measures.
-    """
-    failed = judge_hosts(stored(_rated(docs, host, [host]), "host-quality")).filter("host_failed")
-    # Spark moves a filter below what it filters on, where every use of the words would split the text
-    # again; a column that isn't deterministic keeps the filter above.
-    rated = _rated(docs, host, ["*"]).withColumn("place", F.monotonically_increasing_id())
-    good = rated.filter("NOT base_failed AND place >= 0")
-    return good.join(failed.select("host"), "host", "left_anti").select("doc.*")
+    """The rows of ``docs`` that pass their own rules and come from a host that passes."""
+    return apply_rules(docs, host).filter("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
