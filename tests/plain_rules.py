@@ -40,11 +40,10 @@ def event_time(text):
 
 
 def _first_wins(pairs):
-    """A repeated key keeps its first non-null value, as a JSON path lookup finds it."""
+    """A repeated key keeps its first value, also if that is null."""
     out = {}
     for k, v in pairs:
-        if out.get(k) is None:
-            out[k] = v
+        out.setdefault(k, v)
     return out
 
 

@@ -302,7 +302,7 @@ def test_identity_clusters(spark, feed):
 def test_payload_field_presence_and_unknown_keys(spark, feed):
     keys = ("email", "phone", "name1", "name2", "dateOfBirth", "address", "source", "emailVerificationInfo", "agent", "reason")
     counts = {k: [0, 0, 0] for k in keys}
-    unknown = collections.defaultdict(list)
+    unknown, complete = collections.defaultdict(list), collections.Counter()
     seen = set()
     for e in feed.events:
         if e["seq"] in seen:
@@ -311,6 +311,7 @@ def test_payload_field_presence_and_unknown_keys(spark, feed):
         body = ref.parse_object(e["event"])
         if body is None:
             continue
+        complete[e["received_at"].date()] += 1
         for k in keys:
             counts[k][0 if body.get(k) is not None else 1 if k in body else 2] += 1
         for k in body:
@@ -321,6 +322,10 @@ def test_payload_field_presence_and_unknown_keys(spark, feed):
     got = monitoring.unknown_payload_keys(spark, feed.folder).toPandas()
     expected = [(k, len(v), min(v)) for k, v in unknown.items()]
     assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+    got = monitoring.payload_drift_daily(spark, feed.folder).toPandas()
+    per_day = collections.Counter((t.date(), k) for k, times in unknown.items() for t in times)
+    expected = [(day, k, n, complete[day]) for (day, k), n in per_day.items()]
+    assert canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
 
 
 def test_gate_and_checks(spark, feed):

@@ -58,9 +58,10 @@ def test_json_fields_first_key_wins_single_quotes_and_truncation(spark):
         '{"e":null}',
         '{"E":"x"}',
         '{"e":"abc',
+        '{"e":null,"e":"later"}',
     ]
-    got = _one_column(spark, payloads, lambda c: json_field(c, "$.e"))
-    assert got == ["1", "sq", "12", None, None, None]
+    got = _one_column(spark, payloads, lambda c: json_field(c, "e"))
+    assert got == ["1", "sq", "12", None, None, None, None]
 
 
 def test_wrapped_record_is_read_from_slot_one_also_when_encoded_as_string(spark):
@@ -70,7 +71,7 @@ def test_wrapped_record_is_read_from_slot_one_also_when_encoded_as_string(spark)
         '{"a":{"l":"v"}}',
         '{"a":["Unset"]}',
     ]
-    got = _one_column(spark, payloads, lambda c: json_array_element_field(json_field(c, "$.a"), 1, "l"))
+    got = _one_column(spark, payloads, lambda c: json_array_element_field(json_field(c, "a"), 1, "l"))
     assert got == ["v", "v", None, None]
 
 

@@ -68,7 +68,7 @@ def _batch(spark, number):
         if name1 is not None:
             fields["name1"] = name1
         rows.append((seq, id_, f"{day}T00:00:00Z", reason, payload(**fields)))
-    return latest_event_per_key(transform_events(envelope(spark, rows)))
+    return transform_events(latest_event_per_key(envelope(spark, rows)))
 
 
 def _load_two_batches(spark, routes=CONSUMER_ROUTES, newer_than=None):

@@ -50,14 +50,19 @@ def status_from_reason(reason: Column | str, mapping: Mapping[str, str] = STATUS
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def json_field(json_text: Column | str, path: str) -> Column:
-    """Read one JSON path as text.
+def payload_fields(json_text: Column | str) -> Column:
+    """The top level of a JSON object as a map from key to text, read in one parse.
 
-    A string value comes back unquoted and a number keeps its text. When a key
-    repeats, the first occurrence wins; single-quoted JSON is accepted, and text
-    that is not complete JSON gives NULL.
+    A string value comes back unquoted. When a key repeats, looking it up gives its first
+    occurrence, also if that is JSON null; single-quoted JSON is accepted, and text that is not
+    complete JSON gives NULL.
     """
-    return F.get_json_object(_col(json_text), path)
+    return F.from_json(_col(json_text), "map<string,string>")
+
+
+def json_field(json_text: Column | str, key: str) -> Column:
+    """One top-level field as text (see :func:`payload_fields`)."""
+    return payload_fields(json_text)[key]
 
 
 def json_array_element_field(json_text: Column | str, index: int, field: str) -> Column:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.events import (
     json_array_element_field,
-    json_field,
     parse_event_time,
     parse_iso_date,
+    payload_fields,
     status_from_reason,
 )
 from tidemark.schema import (
@@ -29,11 +29,6 @@ from tidemark.schema import (
 WRAPPED_RECORD_INDEX = 1
 
 
-def with_event_time(events: DataFrame, source: str = "timestamp", name: str = "event_time") -> DataFrame:
-    """Add the parsed event time of the envelope as ``name``."""
-    return events.withColumn(name, parse_event_time(source))
-
-
 def transform_events(
     events: DataFrame,
     status_by_reason: Mapping[str, str] = STATUS_BY_REASON,
@@ -49,20 +44,19 @@ def transform_events(
       array arrives as a JSON-encoded string). Nothing is trimmed or recased.
     """
     kept = [c for c in keep if c in events.columns]
-    payload = events.select(
+    envelope = events.select(
         *kept,
         "id",
         status_from_reason("reason", status_by_reason).alias("status"),
         parse_event_time("timestamp").alias("_event_time"),
-        json_field("event", "$.email").alias("email"),
-        json_field("event", "$.phone").alias("phone"),
-        json_field("event", "$.name1").alias("name1"),
-        json_field("event", "$.name2").alias("name2"),
-        json_field("event", "$.dateOfBirth").alias("_date_of_birth"),
-        json_field("event", "$.address").alias("_address"),
-        json_field("event", "$.source").alias("source"),
-        json_field("event", "$.emailVerificationInfo").alias("_verification"),
-        json_field("event", "$.agent").alias("agent"),
+        payload_fields("event").alias("_fields"),
+    )
+    fields = {
+        "email": "email", "phone": "phone", "name1": "name1", "name2": "name2", "source": "source", "agent": "agent",
+        "_date_of_birth": "dateOfBirth", "_address": "address", "_verification": "emailVerificationInfo",
+    }
+    payload = envelope.select(
+        *kept, "id", "status", "_event_time", *[F.col("_fields")[key].alias(name) for name, key in fields.items()]
     )
     lifecycle = {
         column: F.when(F.col("status") == status, F.col("_event_time")).alias(column)

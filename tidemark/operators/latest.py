@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.events import parse_event_time
+
 
 def latest_per_key(
     rows: DataFrame,
@@ -26,6 +28,10 @@ def latest_per_key(
     return rows.withColumn("_rank", F.row_number().over(window)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_event_per_key(changes: DataFrame) -> DataFrame:
-    """The newest change per consumer: latest event time, ties to the larger offset."""
-    return latest_per_key(changes, "id", ("updated_at", "seq"))
+def latest_event_per_key(events: DataFrame) -> DataFrame:
+    """The newest raw event per consumer: latest event time, ties to the larger offset.
+
+    Only the events that stay then need their payloads parsed.
+    """
+    timed = events.withColumn("_event_time", parse_event_time("timestamp"))
+    return latest_per_key(timed, "id", ("_event_time", "seq")).drop("_event_time")

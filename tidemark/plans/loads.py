@@ -50,7 +50,7 @@ def interval_changes(
     status_by_reason: Mapping[str, str] = STATUS_BY_REASON,
 ) -> DataFrame:
     """The newest flattened change per consumer among the events in ``[start, end]``."""
-    return newest_per_consumer(flatten_events(filter_interval(events, start, end), status_by_reason))
+    return flatten_events(newest_per_consumer(filter_interval(events, start, end)), status_by_reason)
 
 
 def seeded_table(spark: SparkSession, folder: str, purpose: str) -> StateTable:
@@ -319,7 +319,7 @@ def run_interval_load(
         stages["events_in_interval"], envelope = counted_envelope_check(batch)
         checks = (envelope,)
         if checks[0].passed:
-            changes = newest_per_consumer(flatten_events(batch, status_by_reason))
+            changes = flatten_events(newest_per_consumer(batch), status_by_reason)
             changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
             stages["changes"] = changes.count()
             checks += change_checks(changes)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.events import (
     EVENT_TIME_DUCKDB,
     is_complete_json_object,
-    json_field,
     parse_event_time,
+    payload_fields,
     status_from_reason,
 )
 from tidemark.operators.calendar import calendar, covered_day_counts
@@ -32,8 +32,8 @@ def _distinct_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Flattened events, one per offset."""
-    return flatten_events(_distinct_events(spark, folder))
+    """Flattened events, one per offset; only the columns a report uses are shuffled."""
+    return one_per_offset(flatten_events(read_consumer_events(spark, folder)))
 
 
 def redelivered_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,39 +158,43 @@ def late_arrival_report(spark: SparkSession, folder: str, late_after_hours: int
     )
 
 
+def _complete_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The events whose payload is a complete JSON object, redelivered copies included."""
+    return read_consumer_events(spark, folder).filter(F.coalesce(is_complete_json_object("event"), F.lit(False)))
+
+
 def payload_field_presence(spark: SparkSession, folder: str) -> DataFrame:
     """Per payload key the load reads: rows where it has a value, is JSON null, or is absent.
 
     Over one row per offset whose payload is a complete JSON object; all keys are
-    counted in a single pass.
+    counted in a single pass, and only one word per key is shuffled.
     """
-    events = _distinct_events(spark, folder).filter(F.coalesce(is_complete_json_object("event"), F.lit(False)))
-    keyed = events.select(F.json_object_keys("event").alias("_keys"), "event")
-    aggregates = []
-    for i, key in enumerate(PAYLOAD_KEYS):
-        has_key = F.array_contains("_keys", key)
-        has_value = json_field("event", f"$.{key}").isNotNull()
-        aggregates += [
-            F.count_if(has_value).alias(f"p{i}"),
-            F.count_if(has_key & ~has_value).alias(f"n{i}"),
-            F.count_if(~has_key).alias(f"a{i}"),
-        ]
-    counts = keyed.agg(*aggregates)
-    return counts.select(F.inline(F.array(*[
-        F.struct(
-            F.lit(key).alias("field"),
-            F.col(f"p{i}").alias("present"),
-            F.col(f"n{i}").alias("null_valued"),
-            F.col(f"a{i}").alias("absent"),
-        )
-        for i, key in enumerate(PAYLOAD_KEYS)
-    ])))
+    payloads = _complete_payloads(spark, folder).select("seq", payload_fields("event").alias("_fields"))
+    found = [
+        F.when(F.col("_fields")[key].isNotNull(), "present")
+        .when(F.map_contains_key("_fields", key), "null_valued")
+        .otherwise("absent")
+        .alias(key)
+        for key in PAYLOAD_KEYS
+    ]
+    rows = one_per_offset(payloads.select("seq", *found))
+    kinds = ("present", "null_valued", "absent")
+    counts = rows.agg(*[
+        F.struct(F.lit(key).alias("field"), *[F.count_if(F.col(key) == kind).alias(kind) for kind in kinds]).alias(key)
+        for key in PAYLOAD_KEYS
+    ])
+    return counts.select(F.inline(F.array(*PAYLOAD_KEYS)))
+
+
+def _payload_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per offset with a complete payload: when it landed and its top-level keys."""
+    keys = F.array_distinct(F.json_object_keys("event")).alias("keys")
+    return one_per_offset(_complete_payloads(spark, folder).select("seq", "received_at", keys))
 
 
 def unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level payload keys the load does not read: rows holding each and when it was first seen."""
-    events = _distinct_events(spark, folder).filter(F.coalesce(is_complete_json_object("event"), F.lit(False)))
-    keys = events.select(F.explode(F.array_distinct(F.json_object_keys("event"))).alias("key_name"), "received_at")
+    keys = _payload_keys(spark, folder).select(F.explode("keys").alias("key_name"), "received_at")
     return (
         keys.filter(~F.col("key_name").isin(*PAYLOAD_KEYS))
         .groupBy("key_name")
@@ -198,6 +202,18 @@ def unknown_payload_keys(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payload_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC date of landing and payload key the load does not read: events holding it, and all of that date.
+
+    Shows on which day a producer began to send a key, and how much of the feed carries it.
+    """
+    payloads = _payload_keys(spark, folder).select(F.to_date("received_at").alias("received_date"), "keys")
+    days = payloads.groupBy("received_date").agg(F.count(F.lit(1)).alias("day_events"))
+    keys = payloads.select("received_date", F.explode("keys").alias("key_name"))
+    found = keys.filter(~F.col("key_name").isin(*PAYLOAD_KEYS)).groupBy("received_date", "key_name")
+    return found.agg(F.count(F.lit(1)).alias("events")).join(days, "received_date")
+
+
 def approx_distinct_consumers_daily(spark: SparkSession, folder: str, relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct consumers per UTC date of event time (HyperLogLog++, fixed memory per date)."""
     events = read_consumer_events(spark, folder).withColumn("_t", parse_event_time("timestamp"))
@@ -211,9 +227,8 @@ def approx_distinct_consumers_daily(spark: SparkSession, folder: str, relative_s
 def approx_payload_length_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate payload length (characters) at the median, 90th and 99th percentiles, plus the exact maximum."""
     quantiles = (0.5, 0.9, 0.99)
-    lengths = _distinct_events(spark, folder).filter(F.col("event").isNotNull()).select(
-        F.char_length("event").alias("_len")
-    )
+    events = read_consumer_events(spark, folder).filter(F.col("event").isNotNull())
+    lengths = one_per_offset(events.select("seq", F.char_length("event").alias("_len")))
     summary = lengths.agg(
         F.percentile_approx("_len", list(quantiles), accuracy).alias("_q"),
         F.max("_len").alias("_max"),

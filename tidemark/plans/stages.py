@@ -34,12 +34,12 @@ from tidemark.sources.state_table import consumers_table
 def json_extract_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The top-level payload fields the load reads, as text, per event."""
     events = read_consumer_events(spark, folder)
-    return events.select("seq", *[json_field("event", f"$.{k}").alias(k) for k in PAYLOAD_KEYS])
+    return events.select("seq", *[json_field("event", k).alias(k) for k in PAYLOAD_KEYS])
 
 
 def json_extract_address(spark: SparkSession, folder: str) -> DataFrame:
     """The five address parts from slot 1 of the address array, per event."""
-    address = json_field("event", "$.address")
+    address = json_field("event", "address")
     return read_consumer_events(spark, folder).select(
         "seq", *[json_array_element_field(address, 1, field).alias(column) for column, field in ADDRESS_FIELDS.items()]
     )
@@ -47,7 +47,7 @@ def json_extract_address(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_extract_verification(spark: SparkSession, folder: str) -> DataFrame:
     """Email verification status and time text from slot 1 of its array, per event."""
-    info = json_field("event", "$.emailVerificationInfo")
+    info = json_field("event", "emailVerificationInfo")
     return read_consumer_events(spark, folder).select(
         "seq",
         json_array_element_field(info, 1, "status").alias("email_verification_status"),
@@ -57,7 +57,7 @@ def json_extract_verification(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Event time (as created_at and updated_at) and verification time parsed from their text."""
-    verified = json_array_element_field(json_field("event", "$.emailVerificationInfo"), 1, "verifiedAt")
+    verified = json_array_element_field(json_field("event", "emailVerificationInfo"), 1, "verifiedAt")
     return read_consumer_events(spark, folder).select(
         "seq",
         "timestamp",
@@ -70,7 +70,7 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_birth_date(spark: SparkSession, folder: str) -> DataFrame:
     """Birth date parsed from yyyy-mm-dd text; other text gives NULL."""
-    dob = json_field("event", "$.dateOfBirth")
+    dob = json_field("event", "dateOfBirth")
     return read_consumer_events(spark, folder).select(
         "seq", dob.alias("date_of_birth_text"), parse_iso_date(dob).alias("date_of_birth")
     )

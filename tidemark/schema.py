@@ -40,12 +40,6 @@ KEY_COLUMN = "id"
 CONSUMERS_SCHEMA = T.StructType([T.StructField(name, dtype, True) for name, dtype in _CONSUMER_FIELDS])
 CONSUMER_COLUMNS: tuple[str, ...] = tuple(CONSUMERS_SCHEMA.fieldNames())
 
-# The table's definition as DDL, with its declared NOT NULL constraints.
-CONSUMERS_DDL = ",\n".join(
-    f"{name} {dtype.simpleString().upper()}" + (" NOT NULL" if name in REQUIRED_COLUMNS else "")
-    for name, dtype in _CONSUMER_FIELDS
-)
-
 # Columns that carry the consumer's profile; a closing event overwrites them.
 PROFILE_COLUMNS = (
     "email", "phone", "name1", "name2", "date_of_birth",
@@ -67,9 +61,6 @@ ENVELOPE_COLUMNS: tuple[str, ...] = tuple(ENVELOPE_SCHEMA.fieldNames())
 # Envelope fields the load requires, in the order the completeness check visits them.
 REQUIRED_ENVELOPE_FIELDS = ("id", "event", "reason", "timestamp")
 
-# Change rows: the event offset followed by the consumers table columns.
-CHANGE_COLUMNS: tuple[str, ...] = ("seq",) + CONSUMER_COLUMNS
-
 # How the envelope's reason maps to a consumer status (exact, case-sensitive).
 # Any other reason gives no status.
 STATUS_BY_REASON = {"Enabled": "enabled", "Disabled": "disabled", "Updated": "closed"}
@@ -94,8 +85,3 @@ ADDRESS_FIELDS = {
 
 # Loose email format the job accepts.
 EMAIL_PATTERN = r"^[A-Za-z0-9+_.-]+@(.+)$"
-
-
-def declared_type(field: T.StructField) -> str:
-    """The SQL name of a consumers column's type: date, timestamp, smallint or string."""
-    return field.dataType.simpleString()

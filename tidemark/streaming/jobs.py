@@ -219,7 +219,7 @@ def streaming_upsert_load(
         tag = _batch_tag(batch_id)
         if _already_committed(table, tag):
             return
-        changes = newest_per_consumer(flatten_events(batch).filter(F.col("updated_at").isNotNull()))
+        changes = flatten_events(newest_per_consumer(batch)).filter(F.col("updated_at").isNotNull())
         upsert_changes(table, changes, operation=tag)
 
     stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
