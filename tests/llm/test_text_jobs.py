@@ -206,6 +206,18 @@ def test_toxicity_finds_the_sentence(spark, data_dir):
     assert sum(row.predicted == row.toxic for row in rows) > 0.96 * len(rows)
 
 
+def test_length_alone_makes_no_text_toxic():
+    model = toxicity.SentenceModel({"blargh": 13.0, "hint": 3.0, "calm": -2.0})
+    for line in ("plain words", "a hint of it", "calm words"):
+        lines = [line] * 60_000
+        score, where = model.score("\n".join(lines))
+        assert score < 0.5 and where is None
+        lines[40_000] = "you blargh"
+        score, where = model.score("\n".join(lines))
+        assert score > 0.9 and where == "you blargh"
+    assert [score for score, _ in model.sentence_scores("plain words\ncalm words")] == [0.0, 0.0]
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     rows = language_id.document_languages(spark, folder).join(

@@ -1,13 +1,14 @@
 """Toxic documents and the sentences that make them so, learned from labels of whole documents.
 
-A document is a bag of sentences. Each sentence gets a probability from its words, and a document
-is toxic if any of its sentences is: the sentences' probabilities are combined by noisy-or, with a
-small leak for labels that no sentence explains. Training fits the word weights to the documents'
+A document is a row of sentences. Each sentence gets a probability from its words, and a document
+is toxic if any of its passages is: the probabilities of a few neighbouring sentences are combined by
+noisy-or, with a small leak for labels that no sentence explains. Training fits the word weights to the documents'
 labels through this combination, so it finds out by itself which sentences the labels mean, and
 the model then points at them.
 
-The words' weights are sparse, and a sentence without any weighted word has nearly no weight in the
-combination, so long clean documents stay clean.
+A sentence counts only by what its words lift above the chance of a sentence without any weighted
+word, and faint hints add up within a passage but not over a whole document. So long clean documents
+stay clean, whatever their length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ TRAINING_DOCUMENTS = 4_000
 MIN_DOCUMENTS = 3
 #: Log-odds of a sentence without any weighted word.
 BASE = -9.0
+#: So many neighbouring sentences count together. Ordinary prose has faint hints everywhere, which
+#: would make any text toxic that is long enough.
+PASSAGE = 10
 LEAK = 0.03
 STEPS = 150
 SPARSITY = 0.02
@@ -49,30 +53,45 @@ def sentences(text: str | None) -> list[str]:
     return [s for s in SENTENCE_END.split(text or "") if s]
 
 
+def lift(odds: np.ndarray) -> np.ndarray:
+    """What each sentence adds to the noisy-or: nothing unless its words raise it above the base chance."""
+    return np.maximum(np.logaddexp(0, odds) - np.logaddexp(0, BASE), 0)
+
+
+def worst_passages(lifts: np.ndarray, document: np.ndarray, documents: int) -> np.ndarray:
+    """The largest sum over neighbouring sentences in each document; ``document`` has each sentence's, ascending."""
+    sums = np.concatenate(([0.0], np.cumsum(lifts)))
+    ends = np.arange(1, len(lifts) + 1)
+    starts = np.maximum(ends - PASSAGE, np.searchsorted(document, document))
+    worst = np.zeros(documents)
+    np.maximum.at(worst, document, sums[ends] - sums[starts])
+    return worst
+
+
 @dataclass
 class SentenceModel:
     """Log-odds that each known word adds to its sentence."""
 
     weights: dict[str, float]
 
+    def _lifts(self, parts: list[str]) -> np.ndarray:
+        known = self.weights
+        return lift(np.array([BASE + sum(known[word] for word in known.keys() & features(part)) for part in parts]))
+
     def sentence_scores(self, text: str | None) -> list[tuple[float, str]]:
         """Each sentence of a text with its probability of being toxic."""
-        scored = []
-        for sentence in sentences(text):
-            odds = BASE + sum(self.weights.get(word, 0.0) for word in features(sentence))
-            scored.append((1 / (1 + np.exp(-odds)), sentence))
-        return scored
+        parts = sentences(text)
+        return list(zip((-np.expm1(-self._lifts(parts))).tolist(), parts, strict=True))
 
     def score(self, text: str | None) -> tuple[float, str | None]:
-        """The document's probability by noisy-or, and its worst sentence if that is likelier toxic than not."""
-        known, clean, worst, where = self.weights, 0.0, BASE, None
-        for sentence in sentences(text):
-            found = known.keys() & features(sentence)
-            odds = BASE + sum(known[word] for word in found) if found else BASE
-            clean += np.logaddexp(0.0, odds) if found else np.exp(BASE)
-            if odds > worst:
-                worst, where = odds, sentence
-        return float(-np.expm1(-clean)), where if worst > 0 else None
+        """The probability of the document's worst passage, and its worst sentence if that is likelier toxic than not."""
+        parts = sentences(text)
+        if not parts:
+            return 0.0, None
+        lifts = self._lifts(parts)
+        passage = worst_passages(lifts, np.zeros(len(parts), int), 1)[0]
+        worst = int(lifts.argmax())
+        return float(-np.expm1(-passage)), parts[worst] if lifts[worst] > np.log(2) else None
 
 
 def fit(texts: list[str | None], toxic: list[int]) -> SentenceModel:
@@ -100,7 +119,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> SentenceModel:
     for step in range(1, STEPS + 1):
         odds = BASE + np.bincount(sentence, weights[word], len(flat))
         chance = 1 / (1 + np.exp(-odds))
-        clean = (1 - LEAK) * np.exp(-np.bincount(document, np.logaddexp(0, odds), len(bags)))
+        clean = (1 - LEAK) * np.exp(-worst_passages(lift(odds), document, len(bags)))
         pull = np.where(labels, clean / np.maximum(1 - clean, 1e-9), -1.0)
         gradient = np.bincount(word, (pull[document] * chance)[sentence], len(weights)) / np.sqrt(len(bags))
         mean = 0.9 * mean + 0.1 * gradient
