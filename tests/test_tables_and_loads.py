@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from helpers import envelope, payload
 from tidemark.operators.quality import QualityGateFailed
-from tidemark.plans import loads, quality
+from tidemark.plans import loads, quality, stages
 from tidemark.schema import CONSUMER_COLUMNS, CONSUMERS_SCHEMA
 from tidemark.session import run_dir
-from tidemark.sources.inputs import read_consumer_events
+from tidemark.sources.inputs import read_consumer_events, read_consumer_state
 from tidemark.sources.json_events import read_json_events, write_json_events
 from tidemark.sources.state_table import StateTable
 
@@ -45,6 +45,27 @@ def test_committed_snapshot_is_partitioned_by_year(spark, tiny):
     assert files and all("created_at_year=" in f for f in files)
 
 
+@pytest.mark.parametrize("job", [stages.create_table_if_absent, stages.state_table_scan])
+def test_named_table_holds_the_stored_state(spark, sf001, odd, job):
+    for folder in (sf001, odd):
+        before = {table.name for table in spark.catalog.listTables()}
+        table, state = job(spark, folder), read_consumer_state(spark, folder)
+        (name,) = {table.name for table in spark.catalog.listTables()} - before
+        assert table.schema == CONSUMERS_SCHEMA
+        assert table.count() == spark.table(name).count() == state.count() > 0
+        assert table.exceptAll(state).count() == 0
+        assert not set(table.inputFiles()) & set(state.inputFiles())
+
+
+def test_create_leaves_a_table_of_that_name_alone(spark, tiny):
+    stages.create_named_table(spark, "consumers_created_twice", run_dir(spark, "created"))
+    assert spark.table("consumers_created_twice").count() == 0
+    state = read_consumer_state(spark, tiny)
+    state.write.insertInto("consumers_created_twice")
+    stages.create_named_table(spark, "consumers_created_twice", run_dir(spark, "created"))
+    assert spark.table("consumers_created_twice").count() == state.count() > 0
+
+
 def test_truncate_state_keeps_schema(spark, tiny):
     out = loads.truncate_state(spark, tiny)
     assert out.count() == 0

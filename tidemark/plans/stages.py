@@ -7,6 +7,8 @@ are the same expressions and operators the load composes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from tidemark.functions.events import (
 )
 from tidemark.operators.flatten import transform_events as flatten_events
 from tidemark.operators.upsert import CLOSED_ROUTE, STATUS_ROUTE, merge_changes, state_columns
-from tidemark.plans.loads import YEAR_2024, interval_changes, seeded_table
-from tidemark.schema import ADDRESS_FIELDS, LIFECYCLE_COLUMN_BY_STATUS, PAYLOAD_KEYS
+from tidemark.plans.loads import YEAR_2024, interval_changes
+from tidemark.schema import ADDRESS_FIELDS, CONSUMERS_SCHEMA, LIFECYCLE_COLUMN_BY_STATUS, PARTITION_COLUMN, PAYLOAD_KEYS
 from tidemark.session import run_dir, use_utc
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state
 from tidemark.sources.state_table import consumers_table
@@ -143,11 +145,28 @@ def merge_insert_new(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def create_named_table(spark: SparkSession, name: str, location: str) -> None:
+    """Create an empty consumers table in the catalog, partitioned by year; one that has the name stays as it is."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in CONSUMERS_SCHEMA)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
+        f" PARTITIONED BY (`{PARTITION_COLUMN}`) LOCATION '{location}'"
+    )
+
+
+def _filled_table(spark: SparkSession, folder: str) -> str:
+    """The name of a new catalog table that holds the stored state."""
+    name = f"consumers_{uuid.uuid4().hex}"
+    create_named_table(spark, name, run_dir(spark, "named-table"))
+    read_consumer_state(spark, folder).write.insertInto(name)
+    return name
+
+
 def create_table_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the consumers table over the stored state; a second create leaves it as it is."""
-    table = seeded_table(spark, folder, "create")
-    table.create_if_absent()
-    return table.read()
+    """Create a named consumers table and fill it with the stored state; a second create leaves it as it is."""
+    name = _filled_table(spark, folder)
+    create_named_table(spark, name, run_dir(spark, "named-table"))
+    return spark.table(name)
 
 
 def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,8 +178,8 @@ def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the consumers table through its commit log."""
-    return seeded_table(spark, folder, "scan").read()
+    """Read a consumers table from the catalog by its name."""
+    return spark.table(_filled_table(spark, folder))
 
 
 STATUS_FROM_REASON_SQL = """
