@@ -40,15 +40,16 @@ def event_time(text):
 
 
 def _first_wins(pairs):
-    """A repeated key keeps its first value, also if that is null."""
+    """A repeated key keeps its first value that is not null."""
     out = {}
     for k, v in pairs:
-        out.setdefault(k, v)
+        if out.get(k) is None:
+            out[k] = v
     return out
 
 
 def parse_object(text):
-    """The payload as a dict (first repeated key wins), also with single quotes; None if incomplete."""
+    """The payload as a dict (the first non-null value of a repeated key wins), also with single quotes; None if incomplete."""
     if text is None:
         return None
     for candidate in (text, text.replace("'", '"')):

@@ -50,7 +50,7 @@ def test_status_mapping_is_exact_and_case_sensitive(spark):
     assert got == ["enabled", "disabled", "closed", None, None, None, None]
 
 
-def test_json_fields_first_key_wins_single_quotes_and_truncation(spark):
+def test_json_fields_first_value_wins_single_quotes_and_truncation(spark):
     payloads = [
         '{"e":"1","e":"2"}',
         "{'e':'sq'}",
@@ -59,9 +59,10 @@ def test_json_fields_first_key_wins_single_quotes_and_truncation(spark):
         '{"E":"x"}',
         '{"e":"abc',
         '{"e":null,"e":"later"}',
+        '{"e":"first","e":null}',
     ]
     got = _one_column(spark, payloads, lambda c: json_field(c, "e"))
-    assert got == ["1", "sq", "12", None, None, None, None]
+    assert got == ["1", "sq", "12", None, None, None, "later", "first"]
 
 
 def test_wrapped_record_is_read_from_slot_one_also_when_encoded_as_string(spark):
@@ -85,7 +86,7 @@ def test_complete_json_object(spark):
     [
         ("a@b", False), ("a@@", False), ("a@b c", False), ("UPPER@CASE.EXAMPLE", False),
         ("a b@c", True), ("@b", True), ("a@", True), ("", True), ("a%b@c", True), ("é@b", True),
-        (" a@b ", True), ("a@b\n", True), (None, False),
+        (" a@b ", True), ("a@b\n", False), ("a@\n", True), ("a@b\nc", True), (None, False),
     ],
 )
 def test_email_format(spark, email, invalid):
@@ -93,7 +94,9 @@ def test_email_format(spark, email, invalid):
 
 
 def test_email_and_phone_normalisation(spark):
-    assert _one_column(spark, ["  A@B.Example ", "", "   ", None], email_norm) == ["a@b.example", None, None, None]
+    assert _one_column(spark, ["  A@B.Example ", "\u00a0a@b\u3000", "", "   ", None], email_norm) == [
+        "a@b.example", "a@b", None, None, None
+    ]
     assert _one_column(spark, ["+81-90-1234-5678", "090 1234", "n/a", None], phone_digits) == [
         "819012345678", "0901234", None, None
     ]

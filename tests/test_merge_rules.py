@@ -10,8 +10,7 @@ from helpers import envelope, payload
 from tidemark.operators.flatten import transform_events
 from tidemark.operators.latest import latest_event_per_key
 from tidemark.operators.upsert import CONSUMER_ROUTES, PARTIAL_ROUTES, merge_changes, state_columns
-from tidemark.session import run_dir
-from tidemark.sources.state_table import StateTable
+from tidemark.sources.named_table import NamedTable, new_name
 
 # (batch, id, day, reason, email, name1); every event also carries a phone.
 EVENTS = [
@@ -72,11 +71,11 @@ def _batch(spark, number):
 
 
 def _load_two_batches(spark, routes=CONSUMER_ROUTES, newer_than=None):
-    table = StateTable(spark, run_dir(spark, "merge-rules"))
+    table = NamedTable(spark, new_name("consumers"))
     table.create_if_absent()
     for number in (1, 2):
         merged = merge_changes(table.read(), _batch(spark, number), routes, newer_than=newer_than)
-        table.commit(state_columns(merged))
+        table.write(state_columns(merged))
     return {tuple(r) for r in table.read().select(*COLUMNS).collect()}
 
 
@@ -96,17 +95,17 @@ def test_partial_update_keeps_stored_values_a_closing_change_lacks(spark):
 
 
 def test_reapplying_a_batch_changes_nothing(spark):
-    table = StateTable(spark, run_dir(spark, "merge-idempotent"))
+    table = NamedTable(spark, new_name("consumers"))
     table.create_if_absent()
     for number in (1, 2, 2):
-        table.commit(state_columns(merge_changes(table.read(), _batch(spark, number))))
+        table.write(state_columns(merge_changes(table.read(), _batch(spark, number))))
     assert {tuple(r) for r in table.read().select(*COLUMNS).collect()} == EXPECTED
 
 
 def test_change_kinds_and_flags(spark):
-    table = StateTable(spark, run_dir(spark, "merge-kinds"))
+    table = NamedTable(spark, new_name("consumers"))
     table.create_if_absent()
-    table.commit(state_columns(merge_changes(table.read(), _batch(spark, 1))))
+    table.write(state_columns(merge_changes(table.read(), _batch(spark, 1))))
     merged = merge_changes(table.read(), _batch(spark, 2), keep_old=("status",))
     kinds = {r["id"]: (r["change_kind"], r["old_status"], r["row_changed"]) for r in merged.collect()}
     assert kinds["a"] == ("updated_status", "enabled", True)
@@ -119,10 +118,10 @@ def test_change_kinds_and_flags(spark):
 
 @pytest.mark.parametrize("routes", [CONSUMER_ROUTES, PARTIAL_ROUTES])
 def test_stored_rows_never_change_key_creation_time_or_year(spark, routes):
-    table = StateTable(spark, run_dir(spark, "merge-stable"))
+    table = NamedTable(spark, new_name("consumers"))
     table.create_if_absent()
-    table.commit(state_columns(merge_changes(table.read(), _batch(spark, 1), routes)))
+    table.write(state_columns(merge_changes(table.read(), _batch(spark, 1), routes)))
     before = {r["id"]: (r["created_at"], r["created_at_year"]) for r in table.read().collect()}
-    table.commit(state_columns(merge_changes(table.read(), _batch(spark, 2), routes)))
+    table.write(state_columns(merge_changes(table.read(), _batch(spark, 2), routes)))
     after = {r["id"]: (r["created_at"], r["created_at_year"]) for r in table.read().collect()}
     assert all(after[k] == v for k, v in before.items())

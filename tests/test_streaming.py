@@ -10,7 +10,8 @@ from helpers import canonical
 from tidemark.operators.dedup import dedup_redeliveries
 from tidemark.operators.quarantine import with_failed_rules
 from tidemark.session import run_dir
-from tidemark.sources.inputs import read_consumer_events
+from tidemark.sources.inputs import read_consumer_events, read_consumer_state
+from tidemark.sources.named_table import NamedTable, new_name
 from tidemark.streaming import jobs
 
 
@@ -49,7 +50,7 @@ def test_streaming_dedup_equals_batch_and_survives_restart(spark, events):
 def test_latest_status_does_not_depend_on_arrival_order(spark, events, reverse):
     landing = _landing_files(spark, events, 5, reverse=reverse)
     got = jobs.streaming_latest_status(spark, landing, max_files_per_trigger=1).toPandas()
-    batch = jobs.latest_status_updates(events).toPandas()
+    batch = jobs.latest_statuses(jobs.newest_statuses(events)).toPandas()
     assert canonical(got) == canonical(batch)
 
 
@@ -73,3 +74,23 @@ def test_streams_read_a_folder_of_part_files(spark, events):
     events.repartition(4).write.parquet(f"{folder}/consumer_events.parquet")
     got = jobs.streaming_dedup(spark, folder, max_files_per_trigger=1).toPandas()
     assert canonical(got) == canonical(dedup_redeliveries(events).toPandas())
+
+
+def test_streams_leave_other_tables_alone(spark, events):
+    folder = run_dir(spark, "neighbours")
+    events.limit(5).write.parquet(f"{folder}/consumer_events.parquet")
+    events.write.parquet(f"{folder}/consumer_events_old.parquet")
+    assert jobs.event_stream(spark, folder).isStreaming
+    assert jobs.streaming_latest_status(spark, folder).count() <= 5
+
+
+def test_upserting_stream_resumes_on_its_table(spark, events, tiny):
+    landing = _landing_files(spark, events, 3, reverse=False)
+    read_consumer_state(spark, tiny).write.parquet(f"{landing}/consumer_state.parquet")
+    base, table = run_dir(spark, "resumed"), new_name("consumers")
+    first = jobs.streaming_upsert_load(spark, landing, table, base, max_files_per_trigger=1).toPandas()
+    noted = NamedTable(spark, table).properties()
+    assert noted["stream_batch"] == "2"
+    again = jobs.streaming_upsert_load(spark, landing, table, base, max_files_per_trigger=1)
+    assert canonical(again.toPandas()) == canonical(first)
+    assert NamedTable(spark, table).properties() == noted

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from helpers import envelope, payload
 from tidemark.operators.quality import QualityGateFailed
+from tidemark.operators.upsert import merge_changes
 from tidemark.plans import loads, quality, stages
 from tidemark.schema import CONSUMER_COLUMNS, CONSUMERS_SCHEMA
 from tidemark.session import run_dir
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state
+from tidemark.sources import named_table
 from tidemark.sources.json_events import read_json_events, write_json_events
-from tidemark.sources.state_table import StateTable
+from tidemark.sources.named_table import NamedTable, consumers_table, new_name
 
 
 def test_table_create_twice_write_reload_truncate(spark):
-    table = StateTable(spark, run_dir(spark, "table-roundtrip"))
+    table = NamedTable(spark, new_name("consumers"))
     assert not table.exists()
     assert table.create_if_absent() is True
     assert table.create_if_absent() is False
@@ -29,17 +31,17 @@ def test_table_create_twice_write_reload_truncate(spark):
           dt.datetime(2023, 5, 1), dt.datetime(2023, 5, 1), dt.datetime(2023, 5, 1), None, None, 2023)],
         CONSUMERS_SCHEMA,
     )
-    version = table.commit(rows)
-    assert version == 1
-    again = StateTable(spark, table.location)
-    assert again.current_version() == 1
-    assert [r["id"] for r in again.read().collect()] == ["x"]
+    table.write(rows, note="first")
+    written = table.read()
+    again = NamedTable(spark, table.name)
+    assert again.properties()["note"] == "first"
+    assert [r["id"] for r in spark.table(table.name).collect()] == ["x"]
     again.truncate()
     assert again.read().count() == 0 and again.read().schema == CONSUMERS_SCHEMA
-    assert [r["operation"] for r in again.history().orderBy("version").collect()] == ["create", "write", "truncate"]
+    assert [r["id"] for r in written.collect()] == ["x"]  # what was read before stays readable
 
 
-def test_committed_snapshot_is_partitioned_by_year(spark, tiny):
+def test_written_table_is_partitioned_by_year(spark, tiny):
     state = loads.conditional_upsert(spark, tiny)
     files = state.inputFiles()
     assert files and all("created_at_year=" in f for f in files)
@@ -73,18 +75,37 @@ def test_truncate_state_keeps_schema(spark, tiny):
 
 
 def test_failed_gate_leaves_the_table_unchanged(spark, sf001):
-    table = loads.seeded_table(spark, sf001, "gate-fails")
-    before = table.current_version()
+    table = loads.seeded_table(spark, sf001)
+    before = table.properties()
     result = loads.run_interval_load(table, read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024)
     assert not result.committed
     assert result.gate.first_failure.check_name == "completeness_envelope"
-    assert table.current_version() == before
+    assert table.properties() == before
     with pytest.raises(QualityGateFailed):
         loads.run_interval_load(
             table, read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024, raise_on_failure=True
         )
 
 
+def test_json_feed_is_loaded_into_one_named_table(spark, sf001):
+    feed, bad_feed, name = run_dir(spark, "feed"), run_dir(spark, "bad-feed"), new_name("consumers")
+    write_json_events(_clean_events(spark), feed)
+    # Made-up lines: one isn't JSON, one event lacks its consumer.
+    lines = [("{not json",), ('{"seq":9,"timestamp":"2024-02-09T10:00:00Z","reason":"Updated","event":"{}"}',)]
+    spark.createDataFrame(lines, "value string").write.text(bad_feed)
+    first = loads.load_json_feed(spark, feed, "2024-02-01 00:00:00", "2024-02-02 00:00:00", name)
+    assert first.stages == {
+        "malformed_lines": 0, "table_before": 0, "events_in_interval": 1, "changes": 1, "table_after": 1
+    }
+    loads.load_json_feed(spark, feed, "2024-02-02 00:00:00", "2024-02-04 00:00:00", name)
+    after = {r["id"]: (r["status"], r["created_at"].day) for r in spark.table(name).collect()}
+    assert after == {"k1": ("closed", 1), "k2": ("disabled", 3)}
+    with pytest.raises(QualityGateFailed, match="completeness_envelope") as failure:
+        loads.load_json_feed(spark, bad_feed, "2024-02-01 00:00:00", "2024-03-01 00:00:00", name)
+    assert failure.value.stages == {"malformed_lines": 1, "table_before": 2, "events_in_interval": 1}
+    assert {r["id"]: (r["status"], r["created_at"].day) for r in spark.table(name).collect()} == after
+
+
 def _clean_events(spark):
     # Made-up events that pass every check.
     rows = [
@@ -97,7 +118,7 @@ def _clean_events(spark):
 
 
 def test_passing_load_commits_once_and_rerun_changes_nothing(spark):
-    table = StateTable(spark, run_dir(spark, "load-passes"))
+    table = consumers_table(spark, new_name("consumers"))
     events = _clean_events(spark)
     first = loads.run_interval_load(table, events, "2024-01-01 00:00:00", "2024-12-31 23:59:59")
     assert first.committed and first.gate.passed
@@ -149,36 +170,37 @@ def test_json_round_trip_with_fixed_schema(spark, tiny):
     assert got.exceptAll(events).count() == 0 and events.exceptAll(got).count() == 0
 
 
-def test_bucketed_snapshot_is_read_without_shuffling_the_state(spark, sf001):
-    from tidemark.operators.upsert import merge_changes, state_columns
-    from tidemark.plans.loads import interval_changes
-    from tidemark.sources.inputs import read_consumer_state
-    from tidemark.sources.state_table import consumers_table
-
-    table = consumers_table(spark, run_dir(spark, "bucketed"))
-    table.commit(read_consumer_state(spark, sf001))
+def test_merge_shuffles_only_the_changes(spark, sf001):
+    state = read_consumer_state(spark, sf001)
+    table = consumers_table(spark, new_name("consumers"), sized_by=state)
+    table.write(state)
     assert table.buckets != int(spark.conf.get("spark.sql.shuffle.partitions"))
-    changes = interval_changes(read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024)
-    state, aligned = table.co_partition(changes)
-    merged = state_columns(merge_changes(state, aligned))
-    plan = merged._jdf.queryExecution().executedPlan().toString()
+    changes = loads.interval_changes(read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024)
+    stored, aligned, buckets = table.for_merge(changes)
+    assert buckets == table.buckets
+    plan = merge_changes(stored, aligned)._jdf.queryExecution().executedPlan().toString()
     stored_side = plan.split("SortMergeJoin")[1].split("\n")[1:3]
     assert not any("Exchange" in line for line in stored_side), plan
-    expected = sorted(map(tuple, merged.collect()))
-    table.commit(merged)
 
-    # A later session finds the snapshot through the commit log and registers it again.
-    head = table.history().orderBy(F.col("version").desc()).first()
-    spark.sql(f"DROP TABLE {head['catalog_name']}")
-    reopened = consumers_table(spark, table.location)
-    assert sorted(map(tuple, reopened.read().collect())) == expected
+
+def test_a_table_that_outgrew_its_buckets_gets_more(spark, sf001, monkeypatch):
+    state = read_consumer_state(spark, sf001)
+    table = consumers_table(spark, new_name("consumers"))
+    table.write(state)
+    monkeypatch.setattr(named_table, "BUCKET_BYTES", 10_000)
+    stored, changes, buckets = table.for_merge(state.limit(0))
+    assert buckets > 2 * table.buckets
+    assert stored.rdd.getNumPartitions() == changes.rdd.getNumPartitions() == buckets
+    table.write(stored, buckets)
+    assert table.buckets == buckets
+    assert table.read().exceptAll(state).count() == 0 and table.read().count() == state.count()
 
 
 def test_load_attempts_are_logged_like_the_scheduler_log(spark, sf001):
     from tidemark.sources.load_log import RUNS_SCHEMA, LoadLog
 
-    table = StateTable(spark, run_dir(spark, "logged-load"))
-    log = LoadLog(spark, f"{table.location}/_load_log")
+    table = consumers_table(spark, new_name("consumers"))
+    log = LoadLog(spark, run_dir(spark, "load-log"))
     events = _clean_events(spark)
     loads.run_interval_load(table, events, "2024-01-01 00:00:00", "2024-12-31 23:59:59", log=log)
     loads.run_interval_load(table, read_consumer_events(spark, sf001), *loads.FIRST_HALF_2024, log=log)
@@ -192,16 +214,3 @@ def test_load_attempts_are_logged_like_the_scheduler_log(spark, sf001):
     assert stages[(1, "table_after")] == 2 and (2, "table_after") not in stages
     first_failure = log.checks().filter("run_id = 2 AND NOT passed").orderBy("ordinal").first()
     assert first_failure["check_name"] == "completeness_envelope"
-
-
-def test_superseded_snapshots_leave_the_catalog_but_keep_their_files(spark, tiny):
-    from tidemark.sources.inputs import read_consumer_state
-    from tidemark.sources.state_table import consumers_table
-
-    table = consumers_table(spark, run_dir(spark, "catalog-hygiene"))
-    table.commit(read_consumer_state(spark, tiny))
-    first = table.history().first()
-    table.truncate()
-    assert not spark.catalog.tableExists(first["catalog_name"])
-    assert spark.read.parquet(first["path"]).count() == read_consumer_state(spark, tiny).count()
-    assert table.read().count() == 0

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.schema import EMAIL_PATTERN
 
-# Line terminators a regex '$' may stop in front of; a whole-value match must not end with one.
-_TRAILING_LINE_END = "[\\n\\r\\u0085\\u2028\\u2029]$"
+# White space around a value, no-break and full-width spaces included.
+_SURROUNDING_SPACE = r"(?U)^\s+|\s+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -16,9 +16,8 @@ def _col(c: Column | str) -> Column:
 
 
 def email_is_valid(email: Column | str) -> Column:
-    """True when the whole value matches the loose email format; NULL for a NULL email."""
-    c = _col(email)
-    return c.rlike(EMAIL_PATTERN) & ~c.rlike(_TRAILING_LINE_END)
+    """True when the value matches the loose email format, a closing line break aside; NULL for a NULL email."""
+    return _col(email).rlike(EMAIL_PATTERN)
 
 
 def email_is_invalid(email: Column | str) -> Column:
@@ -29,7 +28,7 @@ def email_is_invalid(email: Column | str) -> Column:
 
 def email_norm(email: Column | str) -> Column:
     """The email trimmed of surrounding white space and lower-cased; empty becomes NULL."""
-    trimmed = F.lower(F.regexp_replace(_col(email), r"^\s+|\s+$", ""))
+    trimmed = F.lower(F.regexp_replace(_col(email), _SURROUNDING_SPACE, ""))
     return F.when(trimmed != "", trimmed)
 
 
@@ -41,4 +40,4 @@ def phone_digits(phone: Column | str) -> Column:
 
 def trimmed_lower(text: Column | str) -> Column:
     """Text trimmed of surrounding white space and lower-cased."""
-    return F.lower(F.regexp_replace(_col(text), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(_col(text), _SURROUNDING_SPACE, ""))

@@ -50,8 +50,8 @@ def status_from_reason(reason: Column | str, mapping: Mapping[str, str] = STATUS
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def payload_fields(json_text: Column | str) -> Column:
-    """The top level of a JSON object as a map from key to text, read in one parse.
+def payload_entries(json_text: Column | str) -> Column:
+    """The top level of a JSON object as a map from key to text, every occurrence of a key included.
 
     A string value comes back unquoted. When a key repeats, looking it up gives its first
     occurrence, also if that is JSON null; single-quoted JSON is accepted, and text that is not
@@ -60,6 +60,11 @@ def payload_fields(json_text: Column | str) -> Column:
     return F.from_json(_col(json_text), "map<string,string>")
 
 
+def payload_fields(json_text: Column | str) -> Column:
+    """As :func:`payload_entries`, without nulls: looking up a repeated key gives its first non-null value."""
+    return F.map_filter(payload_entries(json_text), lambda _, value: value.isNotNull())
+
+
 def json_field(json_text: Column | str, key: str) -> Column:
     """One top-level field as text (see :func:`payload_fields`)."""
     return payload_fields(json_text)[key]

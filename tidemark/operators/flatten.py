@@ -33,6 +33,7 @@ def transform_events(
     events: DataFrame,
     status_by_reason: Mapping[str, str] = STATUS_BY_REASON,
     keep: tuple[str, ...] = ("seq",),
+    texts_as: str | None = None,
 ) -> DataFrame:
     """Turn each envelope row into one change row: ``keep`` columns plus the 22 table columns.
 
@@ -42,6 +43,9 @@ def transform_events(
     - Profile fields come from the top level of the JSON payload; address and email
       verification from the record in slot 1 of their wrapper arrays (also when the
       array arrives as a JSON-encoded string). Nothing is trimmed or recased.
+
+    With ``texts_as``, a prefix, the payload texts that date_of_birth and email_verified_at are
+    read from are returned too, under the column's name with that prefix.
     """
     kept = [c for c in keep if c in events.columns]
     envelope = events.select(
@@ -62,6 +66,7 @@ def transform_events(
         column: F.when(F.col("status") == status, F.col("_event_time")).alias(column)
         for status, column in LIFECYCLE_COLUMN_BY_STATUS.items()
     }
+    verified_at = json_array_element_field("_verification", WRAPPED_RECORD_INDEX, "verifiedAt")
     derived = {
         "date_of_birth": parse_iso_date("_date_of_birth").alias("date_of_birth"),
         **{
@@ -71,12 +76,15 @@ def transform_events(
         "email_verification_status": json_array_element_field(
             "_verification", WRAPPED_RECORD_INDEX, "status"
         ).alias("email_verification_status"),
-        "email_verified_at": parse_event_time(
-            json_array_element_field("_verification", WRAPPED_RECORD_INDEX, "verifiedAt")
-        ).alias("email_verified_at"),
+        "email_verified_at": parse_event_time(verified_at).alias("email_verified_at"),
         "created_at": F.col("_event_time").alias("created_at"),
         "updated_at": F.col("_event_time").alias("updated_at"),
         "created_at_year": F.year("_event_time").cast("short").alias("created_at_year"),
         **lifecycle,
     }
-    return payload.select(*kept, *[derived.get(c, F.col(c)) for c in CONSUMER_COLUMNS])
+    texts = {"date_of_birth": F.col("_date_of_birth"), "email_verified_at": verified_at} if texts_as else {}
+    return payload.select(
+        *kept,
+        *[derived.get(c, F.col(c)) for c in CONSUMER_COLUMNS],
+        *[text.alias(f"{texts_as}{column}") for column, text in texts.items()],
+    )

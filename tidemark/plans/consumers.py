@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.contacts import email_is_valid, email_norm, phone_digits, trimmed_lower
 from tidemark.operators.clusters import connected_components
 from tidemark.operators.joins import join_with_small_side
+from tidemark.plans.history import status_history_intervals
+from tidemark.plans.loads import conditional_upsert
 from tidemark.sources.inputs import read_consumer_state, read_table
 
 
@@ -104,7 +106,12 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     cluster_id is the smallest id of the cluster and cluster_size its number of ids.
     """
-    state = read_consumer_state(spark, folder).select("id", "email", "phone")
+    return persons(read_consumer_state(spark, folder))
+
+
+def persons(consumers: DataFrame) -> DataFrame:
+    """The accounts of any consumers table grouped as in :func:`identity_clusters`."""
+    state = consumers.select("id", "email", "phone")
     links = state.select(
         F.col("id").alias("node"), F.concat(F.lit("e:"), email_norm("email")).alias("link_key")
     ).unionByName(
@@ -131,14 +138,21 @@ def campaign_audience(spark: SparkSession, folder: str) -> DataFrame:
     """For every campaign, the consumers it may mail and their normalised email.
 
     Consumers match on status, region, verification, birth date and source, and need
-    a well-formed email. Campaign rules are few, so they are broadcast (after a
-    size check) and the consumers table is scanned once without a shuffle.
+    a well-formed email.
+    """
+    return audience(read_consumer_state(spark, folder), _campaign_rules(spark, folder))
+
+
+def audience(consumers: DataFrame, rules: DataFrame) -> DataFrame:
+    """The consumers of any consumers table that campaigns may mail, as in :func:`campaign_audience`.
+
+    A status may hold most consumers, so its rows are spread over many tasks where Spark does
+    not broadcast the rules.
     """
-    consumers = read_consumer_state(spark, folder).select(
+    consumers = consumers.select(
         "id", "status", "address_state", "email_verification_status", "date_of_birth", "source",
         F.regexp_replace("email", r"^\s+|\s+$", "").alias("_email"),
     ).filter(F.col("_email").isNotNull() & F.coalesce(email_is_valid("_email"), F.lit(False)))
-    rules = _campaign_rules(spark, folder)
     region = trimmed_lower(consumers["address_state"])
     condition = (
         (rules["_regions"].isNull() | F.coalesce(F.array_contains(rules["_regions"], region), F.lit(False)))
@@ -159,6 +173,64 @@ def campaign_audience(spark: SparkSession, folder: str) -> DataFrame:
     return matched.select("campaign_id", "id", F.lower("_email").alias("email"))
 
 
+def campaign_mailing_list(spark: SparkSession, folder: str) -> DataFrame:
+    """For every campaign, one address per person, from freshly loaded consumers.
+
+    A person is a group of accounts that share an email or phone, as in :func:`identity_clusters`;
+    person_id is the smallest of their ids, also if the campaign may not mail that account. Of the
+    accounts it may mail, the one updated last is taken (ties: the smallest id) and all are counted.
+    """
+    consumers = conditional_upsert(spark, folder)
+    mailable = audience(consumers, _campaign_rules(spark, folder))
+    people = persons(consumers).select("id", F.col("cluster_id").alias("person_id"))
+    accounts = mailable.join(people.join(consumers.select("id", "updated_at"), "id"), "id")
+    # The least of these is the newest account; one without an update time comes last.
+    newest_first = F.struct(F.col("updated_at").isNull(), -F.unix_micros("updated_at"), "id", "email")
+    return (
+        accounts.groupBy("campaign_id", "person_id")
+        .agg(F.min(newest_first).alias("_newest"), F.count(F.lit(1)).alias("accounts"))
+        .select("campaign_id", "person_id", "_newest.id", "_newest.email", "accounts")
+    )
+
+
+STATUSES = ("enabled", "disabled", "closed")
+
+
+def status_counts_at_campaign_start(spark: SparkSession, folder: str) -> DataFrame:
+    """How many consumers were enabled, disabled and closed when each campaign was defined.
+
+    Every change of a consumer's status adds one to the new status and takes one from the old, so a
+    count at an instant is a running total. Changes are summed per day and, on days when campaigns
+    were defined, per stretch up to the next of their times; only these sums are put in order.
+    """
+    runs = status_history_intervals(spark, folder)
+    steps = runs.select("status", F.col("valid_from").alias("at"), F.lit(1).alias("step")).unionByName(
+        runs.filter(F.col("valid_to").isNotNull()).select("status", F.col("valid_to").alias("at"), F.lit(-1).alias("step"))
+    ).withColumn("day", F.to_date("at"))
+    campaigns = read_table(spark, folder, "campaigns").select("campaign_id", "created_at")
+    moments = campaigns.select("created_at").distinct().withColumn("day", F.to_date("created_at"))
+    stretches = moments.select(
+        "day", "created_at", F.lag("created_at").over(Window.partitionBy("day").orderBy("created_at")).alias("_after")
+    )
+    steps = steps.withColumnRenamed("day", "_day")
+    in_stretch = (steps["at"] <= stretches["created_at"]) & (
+        stretches["_after"].isNull() | (steps["at"] > stretches["_after"])
+    )
+    # Steps after a day's last campaign have no created_at; they count from the next day on.
+    sums = (
+        join_with_small_side(steps, stretches, [("_day", "day")], in_stretch, how="left")
+        .groupBy(F.col("_day").alias("day"), "created_at", "status")
+        .agg(F.sum("step").alias("step"))
+    )
+    asked = moments.select("day", "created_at", F.explode(F.array(*map(F.lit, STATUSES))).alias("status"))
+    so_far = Window.partitionBy("status").orderBy("day", F.col("created_at").asc_nulls_last())
+    totals = sums.unionByName(asked.withColumn("step", F.lit(0))).select(
+        "created_at", "status", F.sum("step").over(so_far).alias("consumers")
+    )
+    at_moments = totals.filter(F.col("created_at").isNotNull()).distinct()
+    return campaigns.join(at_moments, "created_at").select("campaign_id", "created_at", "status", "consumers")
+
+
 def campaign_audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Audience size and distinct addresses per campaign, including campaigns with no audience."""
     sizes = campaign_audience(spark, folder).groupBy("campaign_id").agg(

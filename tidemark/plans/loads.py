@@ -32,10 +32,11 @@ from tidemark.operators.upsert import (
     state_columns,
 )
 from tidemark.schema import STATUS_BY_REASON
-from tidemark.session import run_dir, use_utc
+from tidemark.session import run_dir
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state, table_path
+from tidemark.sources.json_events import read_json_events
 from tidemark.sources.load_log import LoadLog, utc_now_text
-from tidemark.sources.state_table import StateTable, consumers_table
+from tidemark.sources.named_table import NamedTable, consumers_table, new_name
 
 # Intervals of the scheduled jobs, UTC, both ends included.
 FULL_HISTORY = ("2020-01-01 00:00:00", "2025-01-01 00:00:00")
@@ -53,25 +54,23 @@ def interval_changes(
     return flatten_events(newest_per_consumer(filter_interval(events, start, end)), status_by_reason)
 
 
-def seeded_table(spark: SparkSession, folder: str, purpose: str) -> StateTable:
-    """A new consumers table whose first version is the stored ``consumer_state`` files."""
-    use_utc(spark)
-    table = consumers_table(spark, run_dir(spark, purpose))
-    table.adopt(table_path(folder, "consumer_state"), "seed")
+def seeded_table(spark: SparkSession, folder: str, name: str | None = None) -> NamedTable:
+    """A new consumers table that holds the stored ``consumer_state``."""
+    table = consumers_table(spark, name or new_name("consumers"))
+    table.create_over(table_path(folder, "consumer_state"))
     return table
 
 
 def upsert_changes(
-    table: StateTable,
+    table: NamedTable,
     changes: DataFrame,
     routes: Sequence[MergeRoute] = CONSUMER_ROUTES,
     newer_than: str | None = None,
-    operation: str = "upsert",
-) -> int:
-    """Merge ``changes`` into the table's current state and commit it as one new version."""
-    state, changes = table.co_partition(changes)
-    merged = merge_changes(state, changes, routes, newer_than=newer_than)
-    return table.commit(state_columns(merged), operation)
+    **notes: str,
+) -> None:
+    """Merge ``changes`` into the table's current state and replace it by the result, all at once."""
+    state, changes, buckets = table.for_merge(changes)
+    table.write(state_columns(merge_changes(state, changes, routes, newer_than=newer_than)), buckets, **notes)
 
 
 # ---------------------------------------------------------------------------
@@ -126,7 +125,7 @@ def state_preview(spark: SparkSession, folder: str, rows: int = 20) -> DataFrame
 
 def truncate_state(spark: SparkSession, folder: str) -> DataFrame:
     """Empty the consumers table, keeping its schema and partitioning, and read it back."""
-    table = seeded_table(spark, folder, "truncate")
+    table = seeded_table(spark, folder)
     table.truncate()
     return table.read()
 
@@ -145,12 +144,11 @@ def _upsert_job(
     folder: str,
     start: Instant,
     end: Instant,
-    purpose: str,
     routes: Sequence[MergeRoute] = CONSUMER_ROUTES,
     newer_than: str | None = None,
 ) -> DataFrame:
-    table = seeded_table(spark, folder, purpose)
-    upsert_changes(table, _year_changes(spark, folder, start, end), routes, newer_than, purpose)
+    table = seeded_table(spark, folder)
+    upsert_changes(table, _year_changes(spark, folder, start, end), routes, newer_than)
     return table.read()
 
 
@@ -162,31 +160,31 @@ def conditional_upsert(
     Closing changes overwrite the profile, enabling or disabling changes only the
     status fields, unseen consumers are inserted.
     """
-    return _upsert_job(spark, folder, start, end, "upsert")
+    return _upsert_job(spark, folder, start, end)
 
 
 def guarded_incremental_load(
     spark: SparkSession, folder: str, start: Instant = YEAR_2024[0], end: Instant = YEAR_2024[1]
 ) -> DataFrame:
     """As :func:`conditional_upsert`, but a change not newer than the stored row is ignored."""
-    return _upsert_job(spark, folder, start, end, "guarded-upsert", newer_than="updated_at")
+    return _upsert_job(spark, folder, start, end, newer_than="updated_at")
 
 
 def partial_update_load(
     spark: SparkSession, folder: str, start: Instant = YEAR_2024[0], end: Instant = YEAR_2024[1]
 ) -> DataFrame:
     """As :func:`conditional_upsert`, but a closing change keeps stored values where it has none."""
-    return _upsert_job(spark, folder, start, end, "partial-upsert", routes=PARTIAL_ROUTES)
+    return _upsert_job(spark, folder, start, end, routes=PARTIAL_ROUTES)
 
 
 def rebuild_state_from_events(
     spark: SparkSession, folder: str, start: Instant = FULL_HISTORY[0], end: Instant = FULL_HISTORY[1]
 ) -> DataFrame:
     """Build the consumers table from scratch: an empty table plus one load of the whole history."""
-    use_utc(spark)
-    table = consumers_table(spark, run_dir(spark, "rebuild"))
+    events = read_consumer_events(spark, folder)
+    table = consumers_table(spark, new_name("consumers"), sized_by=events)
     table.create_if_absent()
-    upsert_changes(table, _year_changes(spark, folder, start, end), operation="rebuild")
+    upsert_changes(table, interval_changes(events, start, end))
     return table.read()
 
 
@@ -281,21 +279,18 @@ class LoadResult:
     state: DataFrame
     gate: GateReport | None
     stages: dict[str, int] = field(default_factory=dict)
-    version: int | None = None
-
-    @property
-    def committed(self) -> bool:
-        return self.version is not None
+    committed: bool = False
 
 
 def run_interval_load(
-    table: StateTable,
+    table: NamedTable,
     events: DataFrame,
     start: Instant,
     end: Instant,
     status_by_reason: Mapping[str, str] = STATUS_BY_REASON,
     raise_on_failure: bool = False,
     log: LoadLog | None = None,
+    counted: Mapping[str, int] | None = None,
 ) -> LoadResult:
     """Load one interval into ``table``: check, flatten, keep the newest change, gate, upsert.
 
@@ -304,11 +299,12 @@ def run_interval_load(
     anything is written; a failing check leaves the table exactly as it was. The
     interval's batch and its changes are persisted, so the source is scanned once.
     With a ``log``, the attempt is recorded with its outcome (succeeded, gate_failed or
-    crashed), its row counts per stage and its check results.
+    crashed), its row counts per stage and its check results. ``counted`` are counts of the
+    reading step, reported with those of the other stages.
     """
     started_at = utc_now_text()
     run_id = log.next_run_id() if log is not None else None
-    stages: dict[str, int] = {}
+    stages: dict[str, int] = dict(counted or {})
     report = None
     batch = None
     changes = None
@@ -328,14 +324,14 @@ def run_interval_load(
             if log is not None:
                 log.record(run_id, start, end, started_at, "gate_failed", 0, stages, report.checks)
             if raise_on_failure:
-                raise QualityGateFailed(report)
+                raise QualityGateFailed(report, stages)
             return LoadResult(table.read(), report, stages)
-        version = upsert_changes(table, changes, operation="interval-load")
+        upsert_changes(table, changes)
         state = table.read()
         stages["table_after"] = state.count()
         if log is not None:
             log.record(run_id, start, end, started_at, "succeeded", 1, stages, report.checks)
-        return LoadResult(state, report, stages, version)
+        return LoadResult(state, report, stages, committed=True)
     except QualityGateFailed:
         raise
     except Exception:
@@ -356,19 +352,41 @@ def incremental_load(
 
     When a check fails nothing is written, so the table read back is the stored one.
     """
-    table = seeded_table(spark, folder, "interval-load")
-    log = LoadLog(spark, f"{table.location}/_load_log")
-    return run_interval_load(table, read_consumer_events(spark, folder), start, end, log=log).state
+    log = LoadLog(spark, run_dir(spark, "load-log"))
+    return run_interval_load(seeded_table(spark, folder), read_consumer_events(spark, folder), start, end, log=log).state
 
 
 def load_interval(
     spark: SparkSession, folder: str, start: Instant = FIRST_HALF_2024[0], end: Instant = FIRST_HALF_2024[1]
 ) -> DataFrame:
     """The same load as a job of its own: it fails, naming the first failed check, if the gate does."""
-    table = seeded_table(spark, folder, "interval-load")
-    log = LoadLog(spark, f"{table.location}/_load_log")
+    log = LoadLog(spark, run_dir(spark, "load-log"))
     events = read_consumer_events(spark, folder)
-    return run_interval_load(table, events, start, end, raise_on_failure=True, log=log).state
+    return run_interval_load(seeded_table(spark, folder), events, start, end, raise_on_failure=True, log=log).state
+
+
+def load_json_feed(
+    spark: SparkSession, feed: str, start: Instant, end: Instant, table: str = "consumers", log: str | None = None
+) -> LoadResult:
+    """Load one interval of a landed JSON Lines feed into the consumers table of the given name.
+
+    The first load creates the table; later ones continue from what the last one left, and
+    everyone reads it by its name. If a quality check fails, the load raises
+    :class:`~tidemark.operators.quality.QualityGateFailed` with that check's name and the table keeps
+    its rows. Malformed lines are skipped, and counted in the ``stages`` of the result or the error.
+    With ``log``, a folder, the attempt is also recorded there.
+    """
+    scan = read_json_events(spark, feed)
+    target = consumers_table(spark, table, sized_by=None if spark.catalog.tableExists(table) else scan.raw)
+    return run_interval_load(
+        target,
+        scan.events,
+        start,
+        end,
+        raise_on_failure=True,
+        log=LoadLog(spark, log) if log else None,
+        counted={"malformed_lines": scan.malformed_lines()},
+    )
 
 
 STATE_PREVIEW_SQL = "SELECT * FROM consumer_state ORDER BY id LIMIT 20"

@@ -7,6 +7,11 @@ Windows run only over per-date series, whose length is set by the calendar.
 
 from __future__ import annotations
 
+import json
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +19,7 @@ from tidemark.functions.events import (
     EVENT_TIME_DUCKDB,
     is_complete_json_object,
     parse_event_time,
-    payload_fields,
+    payload_entries,
     status_from_reason,
 )
 from tidemark.operators.calendar import calendar, covered_day_counts
@@ -22,6 +27,7 @@ from tidemark.operators.dedup import dedup_redeliveries as one_per_offset
 from tidemark.operators.dedup import redelivered_events as repeated_offsets
 from tidemark.operators.flatten import transform_events as flatten_events
 from tidemark.schema import PAYLOAD_KEYS
+from tidemark.session import run_dir
 from tidemark.sources.inputs import read_consumer_events
 
 SECONDS = 1_000_000  # microseconds per second
@@ -169,7 +175,7 @@ def payload_field_presence(spark: SparkSession, folder: str) -> DataFrame:
     Over one row per offset whose payload is a complete JSON object; all keys are
     counted in a single pass, and only one word per key is shuffled.
     """
-    payloads = _complete_payloads(spark, folder).select("seq", payload_fields("event").alias("_fields"))
+    payloads = _complete_payloads(spark, folder).select("seq", payload_entries("event").alias("_fields"))
     found = [
         F.when(F.col("_fields")[key].isNotNull(), "present")
         .when(F.map_contains_key("_fields", key), "null_valued")
@@ -290,3 +296,128 @@ SELECT d AS event_date, count(*) AS events,
        CAST(floor(max(us) / 1000000.0) AS BIGINT) AS max_lateness_seconds
 FROM l GROUP BY d
 """
+
+
+def _timed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer, time and offset of the events that have a consumer and a time, one per offset."""
+    timed = read_consumer_events(spark, folder).select("seq", "id", parse_event_time("timestamp").alias("event_time"))
+    return one_per_offset(timed.filter(F.col("id").isNotNull() & F.col("event_time").isNotNull()))
+
+
+def consumer_activity_sessions(spark: SparkSession, folder: str, gap_hours: int = 6) -> DataFrame:
+    """Bursts of activity: a consumer's events with at most ``gap_hours`` between neighbours.
+
+    Events in one clock window of that length always belong together. They are summed first, so an
+    account that sends millions of events brings a few rows per day to the step that joins windows
+    into sessions. :func:`tidemark.streaming.jobs.streaming_activity_sessions` follows the feed live.
+    """
+    gap = gap_hours * 3600 * SECONDS
+    windows = _timed_events(spark, folder).groupBy("id", F.window("event_time", f"{gap_hours} hours")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count(F.lit(1)).alias("events")
+    )
+    micros = F.unix_micros("last") - F.unix_micros("first") + F.lit(gap)
+    reach = F.make_interval(secs=micros.cast("decimal(24,6)") / F.lit(SECONDS))
+    return windows.groupBy("id", F.session_window("first", reach)).agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("events").alias("events")
+    ).select("id", "session_start", "session_end", "events")
+
+
+# Size of a day's sketch: 2^12 registers, about 1.6 % error at any number of consumers.
+SKETCH_LOG_SIZE = 12
+
+
+def store_daily_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one small summary of the active consumers per date of event time, and read the summaries back."""
+    active = read_consumer_events(spark, folder).select(
+        "id", F.to_date(parse_event_time("timestamp")).alias("day")
+    ).filter(F.col("id").isNotNull() & F.col("day").isNotNull())
+    target = run_dir(spark, "daily-sketches")
+    active.groupBy("day").agg(F.hll_sketch_agg("id", SKETCH_LOG_SIZE).alias("consumers")).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def rolling_active_consumers_sketch(
+    spark: SparkSession,
+    folder: str,
+    first: str = "2023-01-01",
+    last: str = "2024-12-31",
+    spans: tuple[int, ...] = (7, 30, 90, 365),
+) -> DataFrame:
+    """Estimated consumers active in the last 7, 30, 90 and 365 dates, for every date of the span.
+
+    Sketches of dates merge into sketches of spans, so the events are read once, whatever spans are
+    asked for. The windows run over one sketch per date.
+    """
+    asked = calendar(spark, first, last).withColumn("_asked", F.lit(True))
+    days = store_daily_sketches(spark, folder).join(asked, "day", "full")
+    number = F.unix_date("day")
+    estimates = [
+        F.hll_sketch_estimate(
+            F.hll_union_agg("consumers").over(Window.orderBy(number).rangeBetween(1 - span, Window.currentRow))
+        ).alias(str(span))
+        for span in spans
+    ]
+    rows = days.select("day", "_asked", *estimates).filter("_asked")
+    return rows.select(
+        "day",
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(span).alias("span_days"),
+                F.coalesce(F.col(str(span)), F.lit(0)).cast("double").alias("active_estimate"),
+            )
+            for span in spans
+        ])),
+    )
+
+
+def _paths(value: object, path: str, found: dict[str, set[str]]) -> None:
+    """Add the JSON type at ``path`` and at every path below it."""
+    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    found.setdefault(path, set()).add(kinds.get(type(value), "number"))
+    if isinstance(value, dict):
+        for key, inner in value.items():
+            _paths(inner, f"{path}.{key}" if path else key, found)
+    elif isinstance(value, list):
+        for inner in value:
+            _paths(inner, f"{path}[]", found)
+
+
+def _first_values(pairs: list[tuple[str, object]]) -> dict[str, object]:
+    """An object's fields; of a repeated key the first value that is not null."""
+    fields: dict[str, object] = {}
+    for key, value in pairs:
+        if fields.get(key) is None:
+            fields[key] = value
+    return fields
+
+
+def _shapes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per batch of payloads: every path, a type found there and the payloads that hold the path."""
+    for batch in batches:
+        types, events = defaultdict(set), Counter()
+        for text in batch["payload"]:
+            found: dict[str, set[str]] = {}
+            for key, value in json.loads(text, object_pairs_hook=_first_values).items():
+                _paths(value, key, found)
+            for path, kinds in found.items():
+                types[path] |= kinds
+                events[path] += 1
+        yield pd.DataFrame(
+            [(path, sorted(kinds), events[path]) for path, kinds in types.items()], columns=["path", "types", "events"]
+        )
+
+
+def inferred_payload_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """One schema for the payloads of the whole feed: every path, its JSON types and how many payloads hold it.
+
+    Paths go through nested objects (``a.b``) and array elements (``a[].b``). Several types at one
+    path are a conflict between payloads. Each batch of payloads is summed up where it is read, so
+    only paths are shuffled. Spark rewrites the payloads as strict JSON first.
+    """
+    payloads = one_per_offset(_complete_payloads(spark, folder).select("seq", "event")).select(
+        F.get_json_object("event", "$").alias("payload")
+    )
+    shapes = payloads.mapInPandas(_shapes, "path string, types array<string>, events long")
+    return shapes.groupBy("path").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("types"), F.sum("events").alias("events")
+    )

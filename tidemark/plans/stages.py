@@ -7,8 +7,6 @@ are the same expressions and operators the load composes.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,9 @@ from tidemark.operators.flatten import transform_events as flatten_events
 from tidemark.operators.upsert import CLOSED_ROUTE, STATUS_ROUTE, merge_changes, state_columns
 from tidemark.plans.loads import YEAR_2024, interval_changes
 from tidemark.schema import ADDRESS_FIELDS, CONSUMERS_SCHEMA, LIFECYCLE_COLUMN_BY_STATUS, PARTITION_COLUMN, PAYLOAD_KEYS
-from tidemark.session import run_dir, use_utc
+from tidemark.session import run_dir
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state
-from tidemark.sources.state_table import consumers_table
+from tidemark.sources.named_table import consumers_table, new_name
 
 # ---------------------------------------------------------------------------
 # Scalar steps over every event
@@ -156,7 +154,7 @@ def create_named_table(spark: SparkSession, name: str, location: str) -> None:
 
 def _filled_table(spark: SparkSession, folder: str) -> str:
     """The name of a new catalog table that holds the stored state."""
-    name = f"consumers_{uuid.uuid4().hex}"
+    name = new_name("consumers")
     create_named_table(spark, name, run_dir(spark, "named-table"))
     read_consumer_state(spark, folder).write.insertInto(name)
     return name
@@ -171,9 +169,9 @@ def create_table_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 def partitioned_table_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stored state as a new consumers table (partitioned by year, bucketed by id)."""
-    use_utc(spark)
-    table = consumers_table(spark, run_dir(spark, "table-write"))
-    table.commit(read_consumer_state(spark, folder).repartition(table.buckets, table.bucket_by), "write")
+    state = read_consumer_state(spark, folder)
+    table = consumers_table(spark, new_name("consumers"), sized_by=state)
+    table.write(state.repartition(table.buckets, table.bucket_by))
     return table.read()
 
 

@@ -2,12 +2,11 @@
 
 Events land as Parquet files; each job reads them as a stream with the fixed envelope
 schema, keeps its state in the streaming state store and writes through an
-exactly-once path:
+path that a restart can't repeat:
 
 - file sinks (append) record committed files in their own metadata log;
-- table sinks commit one version of a :class:`~tidemark.sources.state_table.StateTable`
-  per micro-batch and skip a batch already committed, so a restarted query neither
-  loses nor repeats output.
+- reports keep what each micro-batch adds and settle repeated rows when they are read;
+- the consumers table notes the last micro-batch with its contents and skips it if it comes again.
 
 Checkpoints and outputs live under the session's shared folder. The jobs run with an
 available-now trigger (process what has landed, then stop); a long-running deployment
@@ -30,7 +29,7 @@ from tidemark.operators.quarantine import with_failed_rules
 from tidemark.plans.loads import seeded_table, upsert_changes
 from tidemark.schema import ENVELOPE_SCHEMA
 from tidemark.session import run_dir, use_utc
-from tidemark.sources.state_table import StateTable
+from tidemark.sources.named_table import consumers_table, new_name
 
 
 def event_stream(
@@ -38,13 +37,13 @@ def event_stream(
 ) -> DataFrame:
     """Stream ``table`` as it lands in ``folder``, with the envelope schema.
 
-    The table may be one file, several files whose names begin with its own, or a folder of part files.
+    The table may be one file, a folder of part files, or several of either named ``<table>-<anything>.parquet``.
     """
     use_utc(spark)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{,-*}}.parquet")
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -53,15 +52,6 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _batch_tag(batch_id: int) -> str:
-    return f"stream-batch-{batch_id}"
-
-
-def _already_committed(table: StateTable, tag: str) -> bool:
-    log = table.history()
-    return log is not None and log.agg(F.count_if(F.col("operation") == tag).alias("n")).first()["n"] > 0
-
-
 # ---------------------------------------------------------------------------
 # Deduplication and quarantine: stateless rules or per-offset state, file sinks
 # ---------------------------------------------------------------------------
@@ -144,33 +134,26 @@ def streaming_event_counts(
 ) -> DataFrame:
     """Hourly event counts per status over the deduplicated stream, late events included.
 
-    No watermark drops late rows; the complete result (one row per hour and status,
-    so bounded by the time span) is committed to a table each micro-batch.
+    No watermark drops late rows. Each micro-batch appends the complete result (one row per hour
+    and status, so bounded by the time span); the last one is what counts.
     """
     base = base or run_dir(spark, "stream-counts")
-    table = StateTable(spark, f"{base}/table", EVENT_COUNTS_SCHEMA, partition_by=())
+    schema = T.StructType([*EVENT_COUNTS_SCHEMA, T.StructField("batch", T.LongType())])
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
-        if not _already_committed(table, tag):
-            table.commit(batch, tag)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/counts")
 
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{base}/counts")
     counts = hourly_status_counts(dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)))
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(commit), f"{base}/checkpoint")
-    if not table.exists():
-        table.create_if_absent()
-    return table.read()
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(append), f"{base}/checkpoint")
+    found = spark.read.schema(schema).parquet(f"{base}/counts")
+    last = found.agg(F.max("batch").alias("batch"))
+    # A micro-batch that was interrupted while it wrote comes twice, with equal rows.
+    return found.join(F.broadcast(last), "batch").drop("batch").distinct()
 
 
-LATEST_STATUS_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
-
-
-def latest_status_updates(events: DataFrame) -> DataFrame:
-    """Per consumer, the status of its newest mapped event (ties to the larger offset).
+def newest_statuses(events: DataFrame) -> DataFrame:
+    """Per consumer, the time, offset and status of its newest mapped event (ties to the larger offset).
 
     The maximum is order-independent and idempotent, so arrival order, redeliveries
     and micro-batch boundaries do not change the result.
@@ -178,50 +161,59 @@ def latest_status_updates(events: DataFrame) -> DataFrame:
     flat = events.select(
         "seq", "id", status_from_reason("reason").alias("status"), parse_event_time("timestamp").alias("event_time")
     ).filter(F.col("id").isNotNull() & F.col("status").isNotNull() & F.col("event_time").isNotNull())
-    newest = flat.groupBy("id").agg(F.max(F.struct("event_time", "seq", "status")).alias("_newest"))
-    return newest.select("id", F.col("_newest.status").alias("status"), F.col("_newest.event_time").alias("updated_at"))
+    return flat.groupBy("id").agg(F.max(F.struct("event_time", "seq", "status")).alias("newest"))
+
+
+def latest_statuses(newest: DataFrame) -> DataFrame:
+    """The latest status of each consumer out of any number of :func:`newest_statuses` results."""
+    latest = newest.groupBy("id").agg(F.max("newest").alias("newest"))
+    return latest.select("id", "newest.status", F.col("newest.event_time").alias("updated_at"))
 
 
 def streaming_latest_status(
     spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep each consumer's latest status in a table as events stream in."""
+    """Keep each consumer's latest status up to date as events stream in.
+
+    A micro-batch adds one small row per consumer it saw; the newest row per consumer counts when
+    the statuses are read. Nothing already written is read or rewritten by the stream, and a
+    micro-batch that is written twice changes nothing.
+    """
     base = base or run_dir(spark, "stream-latest")
-    table = StateTable(spark, f"{base}/table", LATEST_STATUS_SCHEMA, partition_by=(), bucket_by="id")
-    table.create_if_absent()
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
-        if _already_committed(table, tag):
-            return
-        current = table.read()
-        kept = current.join(batch.select("id"), "id", "left_anti")
-        table.commit(kept.unionByName(batch.select("id", "status", "updated_at")), tag)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        newest_statuses(batch).write.mode("append").parquet(f"{base}/newest")
 
-    updates = latest_status_updates(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
-    run_available(updates.writeStream.outputMode("update").foreachBatch(upsert), f"{base}/checkpoint")
-    return table.read()
+    stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(append), f"{base}/checkpoint")
+    schema = newest_statuses(spark.createDataFrame([], ENVELOPE_SCHEMA)).schema
+    return latest_statuses(spark.read.schema(schema).parquet(f"{base}/newest"))
 
 
 def streaming_upsert_load(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str | None = None,
+    base: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply events continuously: each micro-batch's newest change per consumer is upserted.
 
-    The consumers table starts from the stored state; every micro-batch commits one
-    version, and a batch already committed is skipped after a restart. As with any
+    ``table`` is the consumers table's name; one that doesn't exist starts from the stored state.
+    ``base`` holds the checkpoint. Running again with both resumes where the last run stopped: the
+    table notes the last micro-batch applied to it, so none is applied twice. As with any
     interval load, results depend on where micro-batch boundaries fall.
     """
-    table = seeded_table(spark, folder, "stream-upsert")
-    base = f"{table.location}/_stream"
+    base = base or run_dir(spark, "stream-upsert")
+    consumers = consumers_table(spark, table or new_name("consumers"))
+    if not consumers.exists():
+        consumers = seeded_table(spark, folder, consumers.name)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        tag = _batch_tag(batch_id)
-        if _already_committed(table, tag):
-            return
-        changes = flatten_events(newest_per_consumer(batch)).filter(F.col("updated_at").isNotNull())
-        upsert_changes(table, changes, operation=tag)
+        if int(consumers.properties().get("stream_batch", -1)) < batch_id:
+            changes = flatten_events(newest_per_consumer(batch)).filter(F.col("updated_at").isNotNull())
+            upsert_changes(consumers, changes, stream_batch=str(batch_id))
 
     stream = event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert), f"{base}/checkpoint")
-    return table.read()
+    return consumers.read()
