@@ -42,7 +42,7 @@ def test_exact_duplicates_keep_the_smallest_id(docs):
     for short_digest in (False, True):
         # Digests of two letters make different texts share them.
         digest = (lambda text: F.substring(F.sha2(text, 256), 1, 1)) if short_digest else exact_dedup.sha256
-        marked = exact_dedup.mark_duplicates(docs, digest, files_per_batch=1).collect()
+        marked = exact_dedup.mark_duplicates(docs, digest=digest, files_per_batch=1).collect()
         assert len(marked) == docs.count()
         for row in marked:
             group = groups[re.sub(SPACE, " ", row.row.text or "")]

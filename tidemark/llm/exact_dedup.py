@@ -1,26 +1,27 @@
 """Exact deduplication as a stream over disk-backed keyed state.
 
-Documents land once in the shared folder with their digest and a locator. A Structured Streaming
+The digest of each document lands in the shared folder with a locator: the row's place in the files. A Structured Streaming
 query keeps one state entry per digest in RocksDB and never expires it: the digest, the smallest
 document id seen with it, that row's locator, and how many rows had it. Rows whose digest was
 seen more than once are hits; their full texts are then compared, because equal digests do not
 prove equal texts. Should two different texts ever share a digest, their rows are grouped by the
 full text instead.
 
-Copies are combined before every shuffle of texts, and joins on a digest are salted, so a group of
-copies that holds a large share of all rows is spread over the tasks.
+Only the texts of hits are ever fetched, by their places, and copies are combined before texts are
+shuffled. Joins on a digest carry no texts; Spark splits the share of a digest that most rows have.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import SPACE, read_documents
+from tidemark.llm.tables import SPACE, read_documents, stored, with_places, without
 from tidemark.session import run_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-SALTS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -79,48 +80,65 @@ def digest_state(spark: SparkSession, landed: str, checkpoint: str, files_per_ba
     return spark.read.parquet(path)
 
 
-def _texts_of_hits(landed: DataFrame, state: DataFrame) -> DataFrame:
-    """The different texts behind each digest seen more than once, with the row that stays for each."""
-    hits = state.filter("members > 1").select(
-        "digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    )
+def _texts_of_hits(placed: DataFrame, place: str, hits: DataFrame) -> DataFrame:
+    """The different texts behind each digest seen more than once, with the row that stays for each.
+
+    ``hits`` are the rows with such a digest. Their texts are fetched by their places, which no two
+    rows share, and copies are combined before the texts are shuffled.
+    """
     return (
-        landed.withColumn("salt", F.pmod(F.xxhash64("locator"), F.lit(SALTS)).cast("int"))
-        .join(hits, ["digest", "salt"], "left_semi")
-        .groupBy("digest", normalised(F.col("row.text")).alias("norm"))
+        placed.select(F.col(place).alias("locator"), normalised(F.col("text")).alias("norm"))
+        .join(hits, "locator")
+        .groupBy("digest", "norm")
         .agg(F.min(F.struct("unknown", "id", "locator")).alias("first"), F.count("*").alias("members"))
     )
 
 
-def mark_duplicates(docs: DataFrame, digest=sha256, files_per_batch: int | None = None) -> DataFrame:
-    """Add to every row of ``docs`` which row of its group of equal texts stays.
-
-    ``docs`` needs ``doc_id`` and ``text``; other columns, whatever their names, come back
-    unchanged inside the struct ``row``. Of equal texts the smallest ``doc_id`` stays, NULL ids
-    last; of rows that repeat an id the first one read. NULL texts equal empty ones. An empty
-    table gives an empty result. Returns ``row``, ``digest``, ``keep_id``, ``group_size``, ``kept``.
+def mark_duplicates(
+    docs: DataFrame,
+    columns: Sequence[str] | None = None,
+    digest=sha256,
+    files_per_batch: int | None = None,
+    as_read: bool = False,
+) -> DataFrame:
+    """Say for every row of ``docs`` which row of its group of equal texts stays.
+
+    ``docs`` needs ``doc_id`` and ``text``. Of equal texts the smallest ``doc_id`` stays, NULL ids
+    last; of rows that repeat an id one of them. NULL texts equal empty ones. An empty
+    table gives an empty result. Returns ``row`` (a struct of ``columns``, by default all, so
+    their names can't clash), ``digest``, ``keep_id``, ``group_size``, ``kept``.
+    See :func:`~tidemark.llm.tables.with_places` for ``as_read``.
     """
-    spark = docs.sparkSession
+    placed, place = with_places(docs, as_read)
+    return _marked(placed, place, docs.columns if columns is None else columns, digest, files_per_batch)
+
+
+def _marked(
+    placed: DataFrame, place: str, columns: Sequence[str], digest=sha256, files_per_batch: int | None = None
+) -> DataFrame:
+    spark = placed.sparkSession
     base = run_dir(spark, "exact-dedup")
-    docs.select(
-        F.struct("*").alias("row"),
+    placed.select(
+        F.struct(*columns).alias("row"),
         F.col("doc_id").alias("id"),
         F.col("doc_id").isNull().alias("unknown"),
-        F.monotonically_increasing_id().alias("locator"),
+        F.col(place).alias("locator"),
         digest(normalised(F.col("text"))).alias("digest"),
     ).write.parquet(f"{base}/landed")
     landed = spark.read.parquet(f"{base}/landed")
     state = digest_state(spark, f"{base}/landed", f"{base}/checkpoint", files_per_batch)
 
-    _texts_of_hits(landed, state).write.parquet(f"{base}/texts")
-    texts = spark.read.parquet(f"{base}/texts")
-    shared = texts.groupBy("digest").count().filter("count > 1").select("digest")
+    repeated = state.filter("members > 1").select("digest")
+    hits = stored(landed.join(repeated, "digest", "left_semi").drop("row"), "digest-hits")
+    texts = _texts_of_hits(placed, place, hits)
+    shared = stored(texts.groupBy("digest").count().filter("count > 1").select("digest"), "shared-digests")
     if shared.isEmpty():
         marked = landed.join(state, "digest")
     else:
+        norm = placed.select(F.col(place).alias("locator"), normalised(F.col("text")).alias("norm"))
         by_text = texts.join(shared, "digest", "left_semi").select("digest", "norm", "first", "members")
         marked = landed.join(state.join(shared, "digest", "left_anti"), "digest").unionByName(
-            landed.withColumn("norm", normalised(F.col("row.text"))).join(by_text, ["digest", "norm"]).drop("norm")
+            landed.join(shared, "digest", "left_semi").join(norm, "locator").join(by_text, ["digest", "norm"]).drop("norm")
         )
     return marked.select(
         "row",
@@ -131,14 +149,17 @@ def mark_duplicates(docs: DataFrame, digest=sha256, files_per_batch: int | None
     )
 
 
-def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with their columns as they were."""
-    return mark_duplicates(docs).filter("kept").select("row.*")
+def drop_duplicates(docs: DataFrame, as_read: bool = False) -> DataFrame:
+    """The rows of ``docs`` that stay, with their columns as they were.
+
+    See :func:`~tidemark.llm.tables.with_places` for ``as_read``.
+    """
+    placed, place = with_places(docs, as_read)
+    return without(placed, place, _marked(placed, place, [place]).filter("NOT kept").select(f"row.{place}"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays for its text, over the whole table."""
-    docs = read_documents(spark, folder).select("doc_id", "text")
-    return mark_duplicates(docs).select(
-        F.col("row.doc_id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    return mark_duplicates(read_documents(spark, folder), ["doc_id"], as_read=True).select(
+        "row.doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_documents, stored, words_of
+from tidemark.llm.tables import read_documents, stored, with_places, without, words_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -133,7 +133,8 @@ def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] =
     ``host_failed`` and ``kept``.
     """
     rated = stored(measure(docs, host, columns).withColumn("base_failed", _failed()), "host-quality")
-    verdicts = judge_hosts(rated).filter("host_failed").select("host", "host_failed")
+    # Written before the join, so that Spark sees how few hosts fail and leaves the documents where they are.
+    verdicts = stored(judge_hosts(rated).filter("host_failed").select("host", "host_failed"), "failed-hosts")
     return (
         rated.join(verdicts, "host", "left")
         .withColumn("host_failed", F.coalesce("host_failed", F.lit(False)))
@@ -141,9 +142,14 @@ def apply_rules(docs: DataFrame, host: str = "source", columns: Sequence[str] =
     )
 
 
-def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass their own rules and come from a host that passes."""
-    return apply_rules(docs, host).filter("kept").select("doc.*")
+def keep_good(docs: DataFrame, host: str = "source", as_read: bool = False) -> DataFrame:
+    """The rows of ``docs`` that pass their own rules and come from a host that passes.
+
+    See :func:`~tidemark.llm.tables.with_places` for ``as_read``.
+    """
+    placed, place = with_places(docs, as_read)
+    failed = apply_rules(placed, host, [place]).filter("NOT kept")
+    return without(placed, place, failed.select(f"doc.{place}"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

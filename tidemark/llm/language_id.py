@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_documents
+from tidemark.llm.tables import read_documents, with_places
 
 LONGEST = 3
 #: Sequences are hashed into this many slots.
@@ -89,15 +89,22 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 4 == 2
 
 
-def train(docs: DataFrame) -> LanguageModel:
-    """Fit a model to a bounded, even sample of the ``docs`` that have a ``lang`` and are not held out."""
-    rows = (
-        docs.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(F.xxhash64("doc_id").alias("order"), "text", "lang")
-        .orderBy("order", "text", "lang")
+def train(docs: DataFrame, as_read: bool = False) -> LanguageModel:
+    """Fit a model to a bounded, even sample of the ``docs`` that have a ``lang`` and are not held out.
+
+    The rows are chosen without their texts, so the driver gets ``TRAINING_DOCUMENTS`` texts however
+    many documents there are. See :func:`~tidemark.llm.tables.with_places` for ``as_read``.
+    """
+    placed, place = with_places(docs, as_read)
+    chosen = (
+        placed.filter(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        .select(F.xxhash64("doc_id").alias("order"), F.col(place).alias("chosen"))
+        .orderBy("order", "chosen")
         .limit(TRAINING_DOCUMENTS)
-        .collect()
     )
+    # No more than TRAINING_DOCUMENTS places.
+    rows = placed.join(F.broadcast(chosen), placed[place] == chosen["chosen"]).select("order", "text", "lang").collect()
+    rows.sort(key=lambda row: (row["order"], row["text"], row["lang"]))
     return fit([row["text"] for row in rows], [row["lang"] for row in rows])
 
 
@@ -119,7 +126,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document by a model trained on those that are not held out."""
     docs = read_documents(spark, folder)
-    model = train(docs)
+    model = train(docs, as_read=True)
     return identify(docs.select("doc_id", "text"), model).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import read_documents, stored, words_of
+from tidemark.llm.tables import read_documents, stored, with_places, words_of
 
 #: Sources in the order of their names take these weights in turn.
 WEIGHTS = (1, 2, 3)
@@ -91,6 +91,8 @@ def _finish_times() -> Column:
 
 def budget_time(queued: DataFrame) -> float:
     """The finish time at which the copies that have left, in order of time, fill the budget."""
+    # Documents without words take nothing from the budget.
+    queued = queued.filter("size > 0")
     copies = queued.select("size", F.explode("finish").alias("finish"))
     total = queued.agg(F.sum("size").alias("size"), F.count("*").alias("n")).first()
     budget, steps = total["size"] or 0, max(1, (total["n"] or 0) // BLOCK_ROWS) * 4
@@ -137,14 +139,19 @@ def fair_mix(docs: DataFrame, columns: list[str], seed: int = SEED) -> DataFrame
     return _taken(queued, budget_time(queued))
 
 
-def mix_documents(docs: DataFrame, seed: int = SEED) -> DataFrame:
+def mix_documents(docs: DataFrame, seed: int = SEED, as_read: bool = False) -> DataFrame:
     """The mix itself: the rows of ``docs``, repeated as often as they are taken, in mixed order.
 
-    The budget is found on a queue without texts; only then are the texts moved.
+    What is taken is settled without texts; only then are the texts moved.
+    See :func:`~tidemark.llm.tables.with_places` for ``as_read``.
     """
-    until = budget_time(stored(_queue(docs, ["doc_id"], seed), "mix-queue"))
-    mixed = _taken(_queue(docs, docs.columns, seed), until)
-    return mixed.select("row", F.explode("copies").alias("finish")).orderBy("finish").select("row.*")
+    placed, place = with_places(docs, as_read)
+    taken = fair_mix(placed, [place], seed).select(
+        F.col(f"row.{place}").alias("_taken"), F.explode("copies").alias("_finish")
+    )
+    taken = stored(taken, "taken-rows")
+    mixed = placed.join(taken, placed[place] == taken["_taken"])
+    return mixed.orderBy("_finish").select(*[placed[column] for column in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

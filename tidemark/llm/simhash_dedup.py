@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import smallest_reachable
-from tidemark.llm.tables import read_documents, stored
+from tidemark.llm.tables import read_documents, stored, with_places, without
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -181,9 +181,13 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of each component of near-duplicates, with its columns as they were."""
-    return near_duplicates(docs, docs.columns).filter("kept").select("row.*")
+def drop_near_duplicates(docs: DataFrame, as_read: bool = False) -> DataFrame:
+    """One row of each component of near-duplicates, with its columns as they were.
+
+    See :func:`~tidemark.llm.tables.with_places` for ``as_read``.
+    """
+    placed, place = with_places(docs, as_read)
+    return without(placed, place, near_duplicates(placed, [place]).filter("NOT kept").select(f"row.{place}"))
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
