@@ -1,7 +1,8 @@
 """From raw documents to packed training windows, stage by stage.
 
 Each stage works on everything the stage before it kept. Its result is written to the shared
-folder and read again, so a stage never repeats the work of earlier ones.
+folder and read again, so a stage never repeats the work of earlier ones. A stage gets its table as
+it was read from files and decides about rows by their places there, without copying their texts.
 """
 
 from __future__ import annotations
@@ -18,22 +19,22 @@ from tidemark.llm.window_packing import pack_windows
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose host does."""
-    return keep_good(docs)
+    return keep_good(docs, as_read=True)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return drop_duplicates(docs)
+    return drop_duplicates(docs, as_read=True)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with nearly the same fingerprint."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, as_read=True)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target shares; documents may be taken more than once."""
-    return mix_documents(docs)
+    return mix_documents(docs, as_read=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
