@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import SPACE, read_documents, stored, with_places, without
 from tidemark.session import run_dir
 
+#: Bits that mark which rows' texts are fetched for comparison.
+SLOTS = 1 << 26
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -80,6 +82,26 @@ def digest_state(spark: SparkSession, landed: str, checkpoint: str, files_per_ba
     return spark.read.parquet(path)
 
 
+def _likely_hits(placed: DataFrame, place: str, hits: DataFrame) -> DataFrame:
+    """The rows of ``placed`` that may be among the ``hits``: all of those, and few others.
+
+    Each place falls on one of ``SLOTS`` bits. The set bits take 8 MB whatever the number of hits,
+    so every task can have them and drop the texts that nobody will ask for.
+    """
+
+    def slot(locator: str) -> Column:
+        return F.pmod(F.xxhash64(locator), F.lit(SLOTS))
+
+    bits = hits.select(slot("locator").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("_bits")
+    )
+    at = F.bitmap_bit_position(slot(place)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, at % 8).bitwiseAND(F.lit(1)) == 1
+    joined = placed.join(F.broadcast(bits), F.bitmap_bucket_number(slot(place)) == bits["_bucket"])
+    return joined.filter(is_set).select(placed.columns)
+
+
 def _texts_of_hits(placed: DataFrame, place: str, hits: DataFrame) -> DataFrame:
     """The different texts behind each digest seen more than once, with the row that stays for each.
 
@@ -87,7 +109,8 @@ def _texts_of_hits(placed: DataFrame, place: str, hits: DataFrame) -> DataFrame:
     rows share, and copies are combined before the texts are shuffled.
     """
     return (
-        placed.select(F.col(place).alias("locator"), normalised(F.col("text")).alias("norm"))
+        _likely_hits(placed, place, hits)
+        .select(F.col(place).alias("locator"), normalised(F.col("text")).alias("norm"))
         .join(hits, "locator")
         .groupBy("digest", "norm")
         .agg(F.min(F.struct("unknown", "id", "locator")).alias("first"), F.count("*").alias("members"))
