@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
+
+import pandas as pd
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+import plain_rules
 from helpers import canonical
 from tidemark.operators.dedup import dedup_redeliveries
 from tidemark.operators.quarantine import with_failed_rules
+from tidemark.plans import monitoring
 from tidemark.session import run_dir
 from tidemark.sources.inputs import read_consumer_events, read_consumer_state
 from tidemark.sources.named_table import NamedTable, new_name
-from tidemark.streaming import jobs
+from tidemark.streaming import jobs, waits
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +99,62 @@ def test_upserting_stream_resumes_on_its_table(spark, events, tiny):
     again = jobs.streaming_upsert_load(spark, landing, table, base, max_files_per_trigger=1)
     assert canonical(again.toPandas()) == canonical(first)
     assert NamedTable(spark, table).properties() == noted
+
+
+def _counted(events):
+    """Made from the collected events: per consumer (event time, seq, status) of those that count, copies once."""
+    by_id = collections.defaultdict(set)
+    for e in events.collect():
+        t, status = plain_rules.event_time(e.timestamp), plain_rules.STATUS.get(e.reason)
+        if e.id is not None and t and status and dt.timedelta() <= e.received_at - t <= dt.timedelta(days=21):
+            by_id[e.id].add((t, e.seq, status))
+    return {id_: sorted(rows) for id_, rows in by_id.items()}
+
+
+def _landing_in_order(spark, events, pieces):
+    """Files in order of arrival, one per micro-batch."""
+    landing = run_dir(spark, "landing-in-order")
+    rows = sorted(events.collect(), key=lambda row: row.received_at)
+    bounds = [len(rows) * n // pieces for n in range(pieces + 1)]
+    for n, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = spark.createDataFrame(rows[low:high], events.schema)
+        part.coalesce(1).write.parquet(f"{landing}/consumer_events-{n:03d}.parquet")
+    return landing
+
+
+@pytest.mark.parametrize("pieces", [1, 4])
+def test_quick_reopenings(spark, events, pieces):
+    expected = []
+    for id_, rows in _counted(events).items():
+        for t, seq, status in rows:
+            after = [u for u, _, s in rows if s == "enabled" and dt.timedelta() < u - t <= dt.timedelta(days=7)]
+            if status == "disabled" and after:
+                expected.append((seq, id_, t, min(after)))
+    landing, base = _landing_in_order(spark, events, pieces), run_dir(spark, "reopenings")
+    got = waits.streaming_quick_reopenings(spark, landing, base, max_files_per_trigger=1).toPandas()
+    assert expected and canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+    again = waits.streaming_quick_reopenings(spark, landing, base, max_files_per_trigger=1)
+    assert canonical(again.toPandas()) == canonical(got)
+
+
+@pytest.mark.parametrize("pieces", [1, 4])
+def test_long_disabled(spark, events, pieces):
+    counted, expected = _counted(events), []
+    latest = max(rows[-1][0] for rows in counted.values()) - dt.timedelta(days=21)
+    for id_, rows in counted.items():
+        for i, (t, _, status) in enumerate(rows):
+            if status == "disabled" and (i == 0 or rows[i - 1][2] != "disabled"):
+                due = t + dt.timedelta(days=30)
+                end = next((u for u, _, s in rows[i:] if s != "disabled"), None)
+                if due <= latest and (end is None or end >= due):
+                    expected.append((id_, t, due))
+    landing, base = _landing_in_order(spark, events, pieces), run_dir(spark, "long-disabled")
+    got = waits.streaming_long_disabled(spark, landing, base, max_files_per_trigger=1).toPandas()
+    assert expected and canonical(got) == canonical(pd.DataFrame(expected, columns=got.columns))
+    assert waits.streaming_long_disabled(spark, landing, base, max_files_per_trigger=1).count() == len(got)
+
+
+def test_streamed_sessions_equal_those_of_the_batch(spark, events, tiny):
+    landing = _landing_files(spark, events, 3, reverse=True)
+    got = jobs.streaming_activity_sessions(spark, landing, max_files_per_trigger=1)
+    assert canonical(got.toPandas()) == canonical(monitoring.consumer_activity_sessions(spark, tiny).toPandas())

@@ -17,8 +17,9 @@ from pyspark.sql import SparkSession
 
 from tidemark.plans import consumers, history, loads, monitoring, quality, schedule, stages
 from tidemark.streaming import jobs as streaming
+from tidemark.streaming import waits
 
-MODULES = (loads, quality, monitoring, schedule, history, consumers, stages, streaming)
+MODULES = (loads, quality, monitoring, schedule, history, consumers, stages, streaming, waits)
 
 
 def find_job(name: str):

@@ -110,12 +110,24 @@ def streaming_quarantine(
 # Aggregations into tables
 # ---------------------------------------------------------------------------
 
-EVENT_COUNTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("events", T.LongType()),
-])
+def keep_complete_result(result: DataFrame, base: str) -> DataFrame:
+    """Run an aggregation over everything that has landed and return its result.
+
+    No watermark drops late rows. Each micro-batch appends the complete result under ``base``; the
+    last one counts. Running again with the same ``base`` goes on from the stored sums.
+    """
+    spark = result.sparkSession
+    schema = T.StructType([*result.schema, T.StructField("batch", T.LongType())])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/results")
+
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{base}/results")
+    run_available(result.writeStream.outputMode("complete").foreachBatch(append), f"{base}/checkpoint")
+    found = spark.read.schema(schema).parquet(f"{base}/results")
+    last = found.agg(F.max("batch").alias("batch"))
+    # A micro-batch that was interrupted while it wrote comes twice, with equal rows.
+    return found.join(F.broadcast(last), "batch").drop("batch").distinct()
 
 
 def hourly_status_counts(events: DataFrame) -> DataFrame:
@@ -134,22 +146,33 @@ def streaming_event_counts(
 ) -> DataFrame:
     """Hourly event counts per status over the deduplicated stream, late events included.
 
-    No watermark drops late rows. Each micro-batch appends the complete result (one row per hour
-    and status, so bounded by the time span); the last one is what counts.
+    The result has one row per hour and status, so its size is bounded by the time span.
     """
-    base = base or run_dir(spark, "stream-counts")
-    schema = T.StructType([*EVENT_COUNTS_SCHEMA, T.StructField("batch", T.LongType())])
+    stream = dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
+    return keep_complete_result(hourly_status_counts(stream), base or run_dir(spark, "stream-counts"))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{base}/counts")
 
-    spark.createDataFrame([], schema).write.mode("append").parquet(f"{base}/counts")
-    counts = hourly_status_counts(dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger)))
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(append), f"{base}/checkpoint")
-    found = spark.read.schema(schema).parquet(f"{base}/counts")
-    last = found.agg(F.max("batch").alias("batch"))
-    # A micro-batch that was interrupted while it wrote comes twice, with equal rows.
-    return found.join(F.broadcast(last), "batch").drop("batch").distinct()
+def streaming_activity_sessions(
+    spark: SparkSession,
+    folder: str,
+    base: str | None = None,
+    gap_hours: int = 6,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bursts of activity as events stream in, in any arrival order.
+
+    The result is that of :func:`tidemark.plans.monitoring.consumer_activity_sessions`.
+    """
+    events = dedup_stream(event_stream(spark, folder, max_files_per_trigger=max_files_per_trigger))
+    timed = events.select("id", parse_event_time("timestamp").alias("event_time")).filter(
+        F.col("id").isNotNull() & F.col("event_time").isNotNull()
+    )
+    sessions = timed.groupBy("id", F.session_window("event_time", f"{gap_hours} hours")).agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.count("*").alias("events")
+    )
+    return keep_complete_result(
+        sessions.select("id", "session_start", "session_end", "events"), base or run_dir(spark, "stream-sessions")
+    )
 
 
 def newest_statuses(events: DataFrame) -> DataFrame:
