@@ -159,3 +159,12 @@ def test_empty_tables_give_empty_results(docs, tmp_path):
     assert host_quality.keep_good(none).count() == 0
     assert mixing.mix_documents(none).count() == 0
     assert shard_shuffle.write_shards(none, f"{tmp_path}/none").count() == 0
+
+
+def test_hash_clashes_change_no_count(docs, monkeypatch):
+    def three_values(*words):
+        return F.call_function("shiftleft", F.pmod(F.xxhash64(*words), F.lit(3)), F.lit(60))
+
+    monkeypatch.setattr(host_quality, "window_hash", three_values)
+    for row in host_quality.apply_rules(docs.filter("length(text) < 10000"), columns=["text"]).collect():
+        assert tuple(row[name] for name in host_quality.MEASURES) == _measures(row.doc.text)

@@ -25,27 +25,70 @@ HOST_LIMIT = 0.9
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+#: What windows are first compared by.
+window_hash = F.xxhash64
+
+
 def _windows(words: Column) -> Column:
     """One number per window of three words, sorted: the window's hash above, its position below.
 
-    A position takes only the bits that the text's length needs, which leaves over 50 bits of hash
-    for a text of up to 8,000 words and 43 for one of a million.
+    A position takes only the bits that the text's length needs, and leaves the others to the hash.
     """
     tagged = F.transform(
         words,
-        lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
+        lambda word, i: window_hash(word, F.get(words, i + 1), F.get(words, i + 2))
         .bitwiseAND(-F.col("_span"))
         .bitwiseOR(i.cast("long")),
     )
     return F.sort_array(F.slice(tagged, 1, F.greatest(F.size(words) - 2, F.lit(0))))
 
 
-def _repeated_positions(windows: Column) -> Column:
-    """Where the windows start that occur more than once: those with their hash beside them."""
+def _same_hash(x: Column, y: Column) -> Column:
+    return F.coalesce(x.bitwiseXOR(y).bitwiseAND(-F.col("_span")) == 0, F.lit(False))
+
+
+def _clash(windows: Column, words: Column) -> Column:
+    """Whether two different windows share a hash. Some such pair then lies side by side."""
+
+    def differ(x: Column, y: Column) -> Column:
+        one, other = (window.bitwiseAND(F.col("_span") - 1).cast("int") for window in (x, y))
+        return ~(
+            (F.get(words, one) == F.get(words, other))
+            & (F.get(words, one + 1) == F.get(words, other + 1))
+            & (F.get(words, one + 2) == F.get(words, other + 2))
+        )
+
+    beside = F.filter(windows, lambda x, i: _same_hash(x, F.get(windows, i + 1)) & differ(x, F.get(windows, i + 1)))
+    return F.size(beside) > 0
+
+
+def _repeated_by_words(words: Column) -> Column:
+    """As :func:`_repeated_positions`, but by the words themselves; slower."""
+    spelled = F.sort_array(
+        F.slice(
+            F.transform(
+                words,
+                lambda word, i: F.struct(
+                    F.struct(word, F.get(words, i + 1), F.get(words, i + 2)).alias("words"), i.cast("long").alias("at")
+                ),
+            ),
+            1,
+            F.greatest(F.size(words) - 2, F.lit(0)),
+        )
+    )
 
     def same(x: Column, y: Column) -> Column:
-        return F.coalesce(x.bitwiseXOR(y).bitwiseAND(-F.col("_span")) == 0, F.lit(False))
+        return F.coalesce(x["words"] == y["words"], F.lit(False))
 
+    repeated = F.filter(
+        spelled, lambda x, i: same(x, F.get(spelled, i + 1)) | ((i > 0) & same(x, F.get(spelled, i - 1)))
+    )
+    return F.sort_array(F.transform(repeated, lambda x: x["at"]))
+
+
+def _repeated_positions(windows: Column) -> Column:
+    """Where the windows start that occur more than once: those with their hash beside them."""
+    same = _same_hash
     repeated = F.filter(
         windows, lambda x, i: same(x, F.get(windows, i + 1)) | ((i > 0) & same(x, F.get(windows, i - 1)))
     )
@@ -70,7 +113,7 @@ def measure(docs: DataFrame, host: str = "source", columns: Sequence[str] = ("*"
 
     ``n_words`` words, ``word_chars`` characters in them, ``n_symbols`` of ``#*$%&|<>``,
     ``n_dup_lines`` lines with a word that equal an earlier line, and ``n_repeat_words`` words in
-    windows of three that the text has twice or more. NULL texts measure as empty ones: all zero.
+    windows of three that the text has twice or more. Repeated rows are measured alike. NULL texts measure as empty ones: all zero.
     """
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
@@ -87,7 +130,12 @@ def measure(docs: DataFrame, host: str = "source", columns: Sequence[str] = ("*"
         "_words",
         F.call_function("shiftleft", F.lit(1).cast("long"), bits).alias("_span"),
     ).withColumn("_windows", _windows(F.col("_words")))
-    return windows.withColumn("n_repeat_words", _covered(_repeated_positions(F.col("_windows")))).select(
+    return windows.withColumn(
+        "n_repeat_words",
+        F.when(_clash(F.col("_windows"), F.col("_words")), _covered(_repeated_by_words(F.col("_words")))).otherwise(
+            _covered(_repeated_positions(F.col("_windows")))
+        ),
+    ).select(
         "doc", "host", *MEASURES
     )
 
