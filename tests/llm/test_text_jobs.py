@@ -5,6 +5,7 @@ The insults and the foreign-looking words are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import zlib
@@ -12,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 from tidemark.llm import language_id, main_text, simhash_dedup, token_matrices, toxicity, window_packing
@@ -179,7 +181,7 @@ def test_field_labels_held_out_pages():
         html, texts = main_text.labelled_page(seed)
         blocks = leaf_blocks(html)
         for block, kept in zip(blocks, field.label(blocks), strict=True):
-            right += kept == (block.text in texts and "title" not in block.path)
+            right += kept == (block.text in texts and "title" not in block.names)
             total += 1
     assert right > 0.97 * total
 
@@ -227,3 +229,48 @@ def test_languages_of_held_out_documents(spark, data_dir):
     model = language_id.fit(["the cat and the dog", "der Hund und die Katze"] * 5, ["en", "de"] * 5)
     assert model.predict(["the dog", None, "123 !", ""])[0] == ["en", "und", "und", "und"]
     assert language_id.fit([], []).predict(["text"]) == (["und"], [0.0])
+
+
+def test_deeply_nested_pages_take_little_time():
+    page = '<div class="a">' * 100_000 + "deep" + "</section>" * 100_000 + "</div>" * 50_000 + "less"
+    blocks = leaf_blocks(page)
+    assert [(block.text, sorted(block.names), block.tag) for block in blocks] == [
+        ("deep", [".a", "div"], "div"), ("less", [".a", "div"], "div")
+    ]
+
+
+def test_labels_are_the_best_of_all_labellings():
+    draw = random.Random(8)
+    page = "<h1>One.</h1><nav><a>two</a></nav><p>Three</p><ul><li>four</li><li>five |</li></ul><p>Six six six.</p>"
+    blocks = leaf_blocks(page)
+    features = [(*main_text._path_features(b.names, b.tag), *main_text._text_features(b)) for b in blocks]
+    for _ in range(50):
+        weights = {name: draw.gauss(0, 2) for block in features for name in block}
+        pairs = [[draw.gauss(0, 2) for _ in range(2)] for _ in range(2)]
+
+        def total(labels):
+            odds = sum(weights[name] for block, kept in zip(features, labels, strict=True) if kept for name in block)
+            return odds + sum(pairs[a][b] for a, b in zip(labels, labels[1:], strict=False))
+
+        best = max(itertools.product((False, True), repeat=len(blocks)), key=total)
+        assert main_text.BlockField(weights, pairs).label(blocks) == list(best)
+
+
+def test_fingerprint_bits_are_majorities():
+    for text in ("A b c d e F", "one", "two  words", "x " * 40, " ".join(f"w{i % 17}" for i in range(90)), "é Ü ß ı"):
+        words = "".join(c.lower() if c.isascii() else c for c in text).split()
+        size = min(3, len(words))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + size]), 42) for i in range(len(words) - size + 1)]
+        bits = [2 * sum(h >> bit & 1 for h in hashes) > len(hashes) for bit in range(64)]
+        assert simhash_dedup.fingerprint(text) == sum(1 << bit for bit, is_set in enumerate(bits) if is_set)
+
+
+def test_kernels_count_shared_sequences():
+    def sequences(text):
+        data = text.lower().encode()
+        return {data[i : i + n] for n in (1, 2, 3) for i in range(len(data) - n + 1)}
+
+    one, other = "The cat sat", "the bat ATE é"
+    a, b = sequences(one), sequences(other)
+    kernel = language_id._normalised([one, other])
+    assert float(kernel[0] @ kernel[1]) == pytest.approx(len(a & b) / np.sqrt(len(a) * len(b)))

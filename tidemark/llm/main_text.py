@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,9 +83,9 @@ def labelled_page(seed: int) -> tuple[str, set[str]]:
     return page, set(blocks)
 
 
-@cache
-def _path_features(path: tuple[str, ...]) -> tuple[str, ...]:
-    return (*sorted(set(path)), "in " + next((name for name in reversed(path) if name[0] != "."), ""))
+@lru_cache(maxsize=10_000)
+def _path_features(names: frozenset[str], tag: str) -> tuple[str, ...]:
+    return (*sorted(names), "in " + tag)
 
 
 def _text_features(block: Block) -> tuple[str, ...]:
@@ -110,7 +110,7 @@ class BlockField:
         (stay_out, enter), (leave, stay_in) = self.pairs
         weights, out, main, back = self.weights, 0.0, 0.0, []
         for i, block in enumerate(blocks):
-            odds = sum(weights.get(name, 0.0) for name in (*_path_features(block.path), *_text_features(block)))
+            odds = sum(weights.get(name, 0.0) for name in (*_path_features(block.names, block.tag), *_text_features(block)))
             if i:
                 from_main = main + leave > out + stay_out, main + stay_in > out + enter
                 back.append(from_main)
@@ -137,8 +137,8 @@ def fit(pages: list[tuple[str, set[str]]]) -> BlockField:
     for n, (blocks, texts) in enumerate(parsed):
         for t, block in enumerate(blocks):
             real[n, t] = True
-            truth[n, t] = block.text in texts and "title" not in block.path
-            for name in (*_path_features(block.path), *_text_features(block)):
+            truth[n, t] = block.text in texts and "title" not in block.names
+            for name in (*_path_features(block.names, block.tag), *_text_features(block)):
                 page.append(n), place.append(t), feature.append(names.setdefault(name, len(names)))
     at, feature = np.array(page) * length + np.array(place), np.array(feature)
     both = real[:, 1:]

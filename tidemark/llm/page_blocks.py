@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -23,11 +24,12 @@ _NAME = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """Text of a block, the names on the way to it (tags, and words of classes, ids and roles), and
-    how many of its characters are links."""
+    """Text of a block, the names on the way to it (tags, and words of classes, ids and roles), the
+    tag it stands in, and how many of its characters are links."""
 
     text: str
-    path: tuple[str, ...]
+    names: frozenset[str]
+    tag: str
     linked: int
 
 
@@ -35,7 +37,9 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        # Elements share their parent's set of names unless they add to it, so deep pages stay small.
+        self.open: list[tuple[str, frozenset[str]]] = []
+        self.depth: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = self.links = 0
         self.silent: str | None = None
@@ -43,7 +47,8 @@ class _Reader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.open[-1][1] if self.open else (), self.linked))
+            tag, names = self.open[-1] if self.open else ("", frozenset())
+            self.blocks.append(Block(text, names, tag, self.linked))
         self.parts.clear()
         self.linked = 0
 
@@ -62,12 +67,14 @@ class _Reader(HTMLParser):
             if tag == "hr":
                 return
             while self.open and (self.open[-1][0] == "p" or self.open[-1][0] in CLOSES.get(tag, ())):
-                self.open.pop()
-            names = [tag]
+                self.depth[self.open.pop()[0]] -= 1
+            names = {tag}
             for key, value in attrs:
                 if value and key in ("class", "id", "role"):
-                    names += ["." + name for name in _NAME.findall(value.lower())]
-            self.open.append((tag, (self.open[-1][1] if self.open else ()) + tuple(names)))
+                    names.update("." + name for name in _NAME.findall(value.lower()))
+            around = self.open[-1][1] if self.open else frozenset()
+            self.open.append((tag, around if names <= around else around | names))
+            self.depth[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag not in SILENT:
@@ -81,9 +88,10 @@ class _Reader(HTMLParser):
             self.links = 0
         elif tag in BLOCKS:
             self.end_block()
-            for depth in range(len(self.open) - 1, -1, -1):
-                if self.open[depth][0] == tag:
-                    del self.open[depth:]
+            while self.depth[tag]:
+                closed = self.open.pop()[0]
+                self.depth[closed] -= 1
+                if closed == tag:
                     break
 
     def handle_data(self, data):
