@@ -62,7 +62,11 @@ def payload_entries(json_text: Column | str) -> Column:
 
 def payload_fields(json_text: Column | str) -> Column:
     """As :func:`payload_entries`, without nulls: looking up a repeated key gives its first non-null value."""
-    return F.map_filter(payload_entries(json_text), lambda _, value: value.isNotNull())
+    entries = payload_entries(json_text)
+    # Only a payload that contains the word can hold a null.
+    return F.when(
+        F.contains(_col(json_text), F.lit("null")), F.map_filter(entries, lambda _, value: value.isNotNull())
+    ).otherwise(entries)
 
 
 def json_field(json_text: Column | str, key: str) -> Column:

@@ -124,9 +124,10 @@ class NamedTable:
     def for_merge(self, changes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         """The current state and ``changes``, dealt alike over the returned number of buckets."""
         noted = self.properties()
-        held = int(noted["buckets"])
-        needed = math.ceil(stored_bytes(self.spark.table(noted["saved_as"])) / BUCKET_BYTES)
-        buckets = needed if needed > 2 * held else held
+        buckets = int(noted["buckets"])
+        if noted.get("bucketed") != "false":  # else they were just counted, and there are none to outgrow
+            needed = math.ceil(stored_bytes(self.spark.table(noted["saved_as"])) / BUCKET_BYTES)
+            buckets = needed if needed > 2 * buckets else buckets
         return self.read_in_buckets(buckets), changes.repartition(buckets, self.bucket_by), buckets
 
 
