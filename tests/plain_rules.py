@@ -39,6 +39,10 @@ def event_time(text):
     return value
 
 
+def valid_email(text):
+    return re.match(r"[A-Za-z0-9+_.-]+@(.+)$", text) is not None
+
+
 def _first_wins(pairs):
     """A repeated key keeps its first value that is not null."""
     out = {}
