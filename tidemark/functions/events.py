@@ -74,6 +74,21 @@ def json_field(json_text: Column | str, key: str) -> Column:
     return payload_fields(json_text)[key]
 
 
+def json_fragment(json_text: Column | str, key: str) -> Column:
+    """One top-level field as JSON, so that the text ``"true"`` keeps its quotes and the value true has none.
+
+    Reads the first non-null value of a repeated key, as :func:`json_field` does.
+    """
+    # Spark unquotes a field of an object, but not the fields of an array's objects.
+    return F.get_json_object(F.concat(F.lit("["), _col(json_text), F.lit("]")), f"$[*].{key}")
+
+
+def json_text(value: Column | str) -> Column:
+    """Text as a quoted JSON string, NULL as null."""
+    listed = F.to_json(F.array(_col(value)))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
+
+
 def json_array_element_field(json_text: Column | str, index: int, field: str) -> Column:
     """Read ``field`` of element ``index`` of a JSON array held as text.
 

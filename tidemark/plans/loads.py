@@ -61,6 +61,18 @@ def seeded_table(spark: SparkSession, folder: str, name: str | None = None) -> N
     return table
 
 
+def merged_state(
+    state: DataFrame,
+    changes: DataFrame,
+    routes: Sequence[MergeRoute] = CONSUMER_ROUTES,
+    newer_than: str | None = None,
+) -> DataFrame:
+    """The table's next state. Columns that changes don't carry keep their values, and are NULL in new rows."""
+    missing = {c: F.lit(None).cast(state.schema[c].dataType) for c in state.columns if c not in changes.columns}
+    widened = changes.withColumns(missing) if missing else changes
+    return state_columns(merge_changes(state, widened, routes, columns=state.columns, newer_than=newer_than), state.columns)
+
+
 def upsert_changes(
     table: NamedTable,
     changes: DataFrame,
@@ -70,7 +82,7 @@ def upsert_changes(
 ) -> None:
     """Merge ``changes`` into the table's current state and replace it by the result, all at once."""
     state, changes, buckets = table.for_merge(changes)
-    table.write(state_columns(merge_changes(state, changes, routes, newer_than=newer_than)), buckets, **notes)
+    table.write(merged_state(state, changes, routes, newer_than), buckets, **notes)
 
 
 # ---------------------------------------------------------------------------

@@ -76,7 +76,11 @@ class NamedTable:
         return int(self.properties().get("buckets", self._first_buckets))
 
     def _point_at(self, saved: str, buckets: int, notes: dict[str, str]) -> None:
-        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        held = self.spark.table(saved).columns
+        columns = ", ".join(
+            f"CAST({f'`{f.name}`' if f.name in held else 'NULL'} AS {f.dataType.simpleString()}) AS `{f.name}`"
+            for f in self.schema
+        )
         noted = {"saved_as": saved, "buckets": str(buckets), **notes}
         properties = ", ".join(f"'{key}' = '{value}'" for key, value in noted.items())
         self.spark.sql(
@@ -103,6 +107,15 @@ class NamedTable:
         self.truncate()
         return True
 
+    def add_columns(self, columns: T.StructType) -> None:
+        """Widen the table by those of ``columns`` that it lacks, NULL in all rows, without rewriting it."""
+        added = [f for f in columns if f.name not in self.schema.names]
+        if added:
+            self.schema = T.StructType([*self.schema, *added])
+            noted = self.properties()
+            notes = {key: noted[key] for key in noted.keys() & {"bucketed"}}
+            self._point_at(noted["saved_as"], int(noted["buckets"]), notes)
+
     def create_over(self, path: str) -> None:
         """Create the table over Parquet files that already hold its rows, without copying them."""
         saved = f"parquet.`{path}`"
@@ -134,12 +147,13 @@ class NamedTable:
 def consumers_table(spark: SparkSession, name: str, sized_by: DataFrame | None = None) -> NamedTable:
     """The consumers table: partitioned by creation year and bucketed by consumer id.
 
-    ``sized_by`` is the table whose rows a first load brings, so that its buckets fit that load.
+    Columns that were added to an existing table stay. ``sized_by`` is the table whose rows a first load brings, so that its buckets fit that load.
     """
     buckets = spark.sparkContext.defaultParallelism
     if sized_by is not None:
         buckets = max(buckets, math.ceil(stored_bytes(sized_by) / BUCKET_BYTES))
-    return NamedTable(spark, name, bucket_by=KEY_COLUMN, buckets=buckets)
+    schema = spark.table(name).schema if spark.catalog.tableExists(name) else CONSUMERS_SCHEMA
+    return NamedTable(spark, name, schema, bucket_by=KEY_COLUMN, buckets=buckets)
 
 
 def new_name(purpose: str) -> str:
