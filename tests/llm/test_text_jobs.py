@@ -129,9 +129,7 @@ def _components(values, radius):
     return group
 
 
-@pytest.mark.parametrize("members", [5_000, 2])
-def test_near_duplicates_lose_no_link(spark, monkeypatch, members):
-    monkeypatch.setattr(simhash_dedup, "SHARD_MEMBERS", members)
+def test_near_duplicates_lose_no_link(spark):
     draw = random.Random(1)
     values = {0, (1 << 64) - 1}
     for _ in range(12):

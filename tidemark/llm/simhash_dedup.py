@@ -4,14 +4,13 @@ A document's fingerprint has a bit set where more than half of its shingle hashe
 fingerprints link when they differ in few bits. Equal fingerprints are one node from the start,
 however many documents share them.
 
-If two fingerprints differ in at most ``r`` bits and are cut into ``r + 2`` parts, two parts at
-least are equal. So every fingerprint goes to one shard for each pair of its parts, and any two
+If two fingerprints differ in at most ``r`` bits and are cut into ``r + 3`` parts, three parts at
+least are equal. So every fingerprint goes to one shard for each choice of three parts, and any two
 that link meet in some shard. A shard's BK-tree keeps fingerprints as children under their distance
 to the parent; a search follows only the edges within the radius of its own distance. Shards travel
 to the tasks by shuffle instead of broadcast, because they grow with the corpus. Each fingerprint
 is searched as it is added, and only links that join two groups of its shard are kept, which is
-fewer than one for each member, so no shard gives all its pairs. A shard with very many members is
-cut again in the same way, by the half of the bits that its members need not share.
+fewer than one for each member, so no shard gives all its pairs.
 
 The links are then joined to components over the whole corpus.
 """
@@ -33,8 +32,6 @@ from tidemark.llm.tables import read_documents, stored, with_places, without
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-#: Shards with more fingerprints are cut again.
-SHARD_MEMBERS = 5_000
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -123,26 +120,13 @@ def _link_shards(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.
 
 def link_fingerprints(values: DataFrame, radius: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect the different fingerprints ``value`` within ``radius`` bits."""
-    members = F.count("*").over(Window.partitionBy("shard"))
-    sharded = values.select(F.explode(_shards(F.col("value"), radius + 2, radius)).alias("shard"), "value")
-    sized = sharded.withColumn("members", members).filter("members > 1")
-    cut_again = (
-        sized.filter(F.col("members") > SHARD_MEMBERS)
-        .select("shard", "value", F.explode(_shards(F.col("value"), radius + 3, radius)).alias("part"))
-        .select(F.xxhash64("shard", "part").alias("shard"), "value")
-        .withColumn("members", members)
-        .filter("members > 1")
-    )
+    sharded = values.select(F.explode(_shards(F.col("value"), radius + 3, radius)).alias("shard"), "value")
+    shared = sharded.withColumn("members", F.count("*").over(Window.partitionBy("shard"))).filter("members > 1")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _link_shards(batches, radius)
 
-    small = sized.filter(F.col("members") <= SHARD_MEMBERS)
-    return (
-        small.select("shard", "value")
-        .mapInArrow(search, "a long, b long")
-        .unionByName(cut_again.select("shard", "value").mapInArrow(search, "a long, b long"))
-    )
+    return shared.select("shard", "value").mapInArrow(search, "a long, b long")
 
 
 def near_duplicates(
