@@ -15,11 +15,11 @@ from typing import get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from tidemark.plans import consumers, history, loads, monitoring, quality, schedule, stages
+from tidemark.plans import attempts, consumers, history, loads, monitoring, privacy, quality, reactivation, schedule, stages
 from tidemark.streaming import jobs as streaming
 from tidemark.streaming import waits
 
-MODULES = (loads, quality, monitoring, schedule, history, consumers, stages, streaming, waits)
+MODULES = (loads, quality, monitoring, schedule, history, consumers, stages, streaming, waits, attempts, privacy, reactivation)
 
 
 def find_job(name: str):

@@ -85,8 +85,7 @@ def json_fragment(json_text: Column | str, key: str) -> Column:
 
 def json_text(value: Column | str) -> Column:
     """Text as a quoted JSON string, NULL as null."""
-    listed = F.to_json(F.array(_col(value)))
-    return F.substring(listed, F.lit(2), F.length(listed) - 2)
+    return F.regexp_replace(F.to_json(F.array(_col(value))), r"^\[|\]\z", "")
 
 
 def json_array_element_field(json_text: Column | str, index: int, field: str) -> Column:

@@ -64,11 +64,10 @@ def _json_object(entries: Column, values: Mapping[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def _wrapped(wrapper: str, values: Mapping[str, Column]) -> Column:
+def _wrapped(wrapper: str, record: str, values: Mapping[str, Column]) -> Column:
     """JSON text of a wrapped record with ``values``; null if the payload has null there."""
-    record = payload_entries(F.get_json_object(wrapper, f"$[{WRAPPED_RECORD_INDEX}]"))
     return F.when(F.col(wrapper).isNull(), "null").otherwise(
-        F.concat(F.lit('["Set",'), _json_object(record, values), F.lit("]"))
+        F.concat(F.lit('["Set",'), _json_object(F.col(record), values), F.lit("]"))
     )
 
 
@@ -83,16 +82,17 @@ def pseudonymise(events: DataFrame, secret: str) -> DataFrame:
         "email": "_email", "phone": "_phone", "name1": "_name1", "name2": "_name2", "dateOfBirth": "_born",
         "source": "_source", "agent": "_agent", "address": "_address", "emailVerificationInfo": "_verification",
     }
+    records = {"_address": ("line1", "line2", "city", "state", "zip"), "_verification": ("status", "verifiedAt")}
     parsed = events.select(
         *ENVELOPE_COLUMNS, payload_entries("event").alias("_entries"), payload_fields("event").alias("_fields")
     ).select(*ENVELOPE_COLUMNS, "_entries", *[F.col("_fields")[key].alias(name) for key, name in keys.items()])
-
-    def address(field: str) -> Column:
-        return json_array_element_field("_address", WRAPPED_RECORD_INDEX, field)
-
-    def verification(field: str) -> Column:
-        return json_array_element_field("_verification", WRAPPED_RECORD_INDEX, field)
-
+    # Columns of their own, so that each JSON text is parsed once and not wherever its values are used.
+    for wrapper, fields in records.items():
+        parsed = parsed.select(
+            "*",
+            payload_entries(F.get_json_object(wrapper, f"$[{WRAPPED_RECORD_INDEX}]")).alias(f"{wrapper}_record"),
+            *[json_array_element_field(wrapper, WRAPPED_RECORD_INDEX, field).alias(f"_{field}") for field in fields],
+        )
     payload = _json_object(
         F.col("_entries"),
         {
@@ -103,12 +103,13 @@ def pseudonymise(events: DataFrame, secret: str) -> DataFrame:
             "dateOfBirth": json_text(names.birth_date(F.col("_born"))),
             "address": _wrapped(
                 "_address",
-                {field: json_text(names.text(field, address(field))) for field in ("line1", "line2", "city", "zip")}
-                | {"state": json_text(address("state"))},
+                "_address_record",
+                {field: json_text(names.text(field, F.col(f"_{field}"))) for field in ("line1", "line2", "city", "zip")}
+                | {"state": json_text("_state")},
             ),
             "source": json_text("_source"),
             "emailVerificationInfo": _wrapped(
-                "_verification", {field: json_text(verification(field)) for field in ("status", "verifiedAt")}
+                "_verification", "_verification_record", {field: json_text(f"_{field}") for field in records["_verification"]}
             ),
             "agent": json_text("_agent"),
         },
