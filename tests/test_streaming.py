@@ -154,6 +154,50 @@ def test_long_disabled(spark, events, pieces):
     assert waits.streaming_long_disabled(spark, landing, base, max_files_per_trigger=1).count() == len(got)
 
 
+def _one_account(spark, gap_days, events):
+    """A feed made up for the test: one account, disabled and enabled in turn, once every ``gap_days``."""
+    landing, first = run_dir(spark, "one-account"), dt.datetime(2020, 1, 1)
+    times = [first + dt.timedelta(days=gap_days * n) for n in range(events)]
+    rows = [
+        (n, "busy", f"{t.isoformat()}Z", ("Disabled", "Enabled")[n % 2], None, t + dt.timedelta(minutes=1))
+        for n, t in enumerate(times)
+    ]
+    frame = spark.createDataFrame(rows, "seq long, id string, timestamp string, reason string, event string, received_at timestamp")
+    frame.coalesce(1).write.parquet(f"{landing}/consumer_events.parquet")
+    return landing
+
+
+@pytest.fixture
+def spread_like_a_large_feed(spark):
+    """Small partitions are neither merged nor broadcast, so that each task with rows writes a file."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+def _tasks_that_reported(spark, base):
+    return spark.read.parquet(f"{base}/out").select(F.input_file_name()).distinct().count()
+
+
+def test_reopenings_of_one_account_are_found_by_many_tasks(spark, spread_like_a_large_feed):
+    base = run_dir(spark, "busy-reopenings")
+    assert waits.streaming_quick_reopenings(spark, _one_account(spark, 3, 200), base).count() == 100
+    assert _tasks_that_reported(spark, base) > 1
+
+
+@pytest.mark.parametrize("job", [waits.streaming_quick_reopenings])
+def test_waits_go_on_with_events_that_land_after_a_stop(spark, events, job):
+    ordered, landing, base = _landing_in_order(spark, events, 5), run_dir(spark, "landing-later"), run_dir(spark, "stopped")
+    for pieces in ([0], [1, 2, 3, 4]):
+        for n in pieces:
+            spark.read.parquet(f"{ordered}/consumer_events-{n:03d}.parquet").write.parquet(f"{landing}/consumer_events-{n:03d}.parquet")
+        got = job(spark, landing, base, max_files_per_trigger=1)
+    assert canonical(got.toPandas()) == canonical(job(spark, ordered).toPandas())
+
+
 def test_streamed_sessions_equal_those_of_the_batch(spark, events, tiny):
     landing = _landing_files(spark, events, 3, reverse=True)
     got = jobs.streaming_activity_sessions(spark, landing, max_files_per_trigger=1)

@@ -9,11 +9,10 @@ could still affect. Both jobs write to a file sink and can be stopped and starte
 from __future__ import annotations
 
 import datetime as dt
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -28,6 +27,7 @@ QUICK_DAYS, LONG_DAYS = 7, 30
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _DAY = 24 * 3600 * 1_000_000  # microseconds
+_NEVER = -(2**62)  # before any event
 
 REOPENINGS = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -44,6 +44,10 @@ _EVENT = T.StructType([
     T.StructField("at", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("status", T.StringType())
 ])
 
+#: An event as it is kept for the next micro-batch; ``at`` is its time in microseconds.
+PENDING = T.StructType([T.StructField("id", T.StringType()), *_EVENT])
+Settle = Callable[[DataFrame, int, int], tuple[DataFrame, DataFrame]]
+
 
 def counted_events(events: DataFrame) -> DataFrame:
     """Events with a consumer, a status and a time, that landed at most ``LATEST_DAYS`` after it and not before.
@@ -101,38 +105,6 @@ class _Waiting(StatefulProcessor):
         pass
 
 
-class QuickReopenings(_Waiting):
-    """Reports each disabling's first enabling within ``QUICK_DAYS``, and again if an earlier one lands later."""
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events, new = self.with_new(rows)
-        enabled = [at for at, _, status in events if status == "enabled"]
-        fresh = sorted(at for at, _, status in new if status == "enabled")
-        found = []
-        for event in events:
-            at, seq, status = event
-            after = bisect_right(enabled, at)
-            if status == "disabled" and after < len(enabled) and enabled[after] <= at + QUICK_DAYS * _DAY:
-                first_fresh = bisect_right(fresh, at)
-                if event in new or (first_fresh < len(fresh) and fresh[first_fresh] == enabled[after]):
-                    found.append((seq, key[0], _time(at), _time(enabled[after])))
-        self._forget(events, timerValues)
-        if found:
-            yield pd.DataFrame(found, columns=REOPENINGS.names)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self._forget(self.pending(), timerValues)
-        yield from ()
-
-    def _forget(self, events, timerValues) -> None:
-        """Drop disablings whose seven days are over, and other events that no late disabling can precede."""
-        settled = timerValues.getCurrentWatermarkInMs() * 1000
-        matter_until = {event: event[0] + (QUICK_DAYS * _DAY if event[2] == "disabled" else 0) for event in events}
-        kept = [event for event in events if matter_until[event] >= settled]
-        self.keep(kept)
-        self.wake_at([max(matter_until[event] for event in kept) + 1000] if kept else [])
-
-
 class LongDisabled(_Waiting):
     """Reports a stretch of disabled events once ``LONG_DAYS`` have passed since its first, if nothing ended it."""
 
@@ -192,17 +164,89 @@ def _run(
     return spark.read.schema(output).parquet(f"{base}/out")
 
 
+def _final_before(events: DataFrame) -> int:
+    """No event still to come lies before this time: the latest event's, less ``LATEST_DAYS``."""
+    latest = events.agg(F.max("at")).first()[0]
+    return _NEVER if latest is None else latest - LATEST_DAYS * _DAY
+
+
+def _report_by_batch(
+    spark: SparkSession, folder: str, settle: Settle, output: T.StructType, base: str, max_files: int | None
+) -> DataFrame:
+    """Let ``settle`` look at each micro-batch's events together with the pending ones, and read back all it reported.
+
+    ``settle`` gets these events and the times before which events were final until now and are final
+    from now on. It returns what to report and which events stay pending. A micro-batch that was
+    interrupted comes again with the same events, so its rows may repeat but never differ.
+    """
+    written: list[int] = []
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id:
+            pending = session.read.schema(PENDING).parquet(f"{base}/pending/{batch_id - 1}")
+        else:
+            pending = session.createDataFrame([], PENDING)
+        before = _final_before(pending)
+        new = batch.filter(F.col("at") >= before).withColumn("carried", F.lit(False))
+        events = pending.withColumn("carried", F.lit(True)).unionByName(new).persist()
+        try:
+            found, still_pending = settle(events, before, _final_before(events))
+            found.write.mode("append").parquet(f"{base}/out")
+            still_pending.select(PENDING.names).write.mode("append").parquet(f"{base}/pending/{batch_id}")
+        finally:
+            events.unpersist()
+        written.append(batch_id)
+        # Only what this run wrote is removed: its first folder may also hold files of an interrupted run.
+        # The last two are needed if a micro-batch comes again.
+        if len(written) > 3:
+            _remove(spark, f"{base}/pending/{written[-3]}")
+
+    spark.createDataFrame([], output).write.mode("append").parquet(f"{base}/out")
+    events = counted_events(event_stream(spark, folder, max_files_per_trigger=max_files)).select(PENDING.names)
+    run_available(events.writeStream.foreachBatch(report), f"{base}/checkpoint")
+    return spark.read.schema(output).parquet(f"{base}/out")
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def quick_reopenings(events: DataFrame, before: int, final: int) -> tuple[DataFrame, DataFrame]:
+    """Each disabling's first enabling within ``QUICK_DAYS``, if either is new; and what late events could still affect.
+
+    A consumer's events are looked at by stretches of ``QUICK_DAYS``, so that an account that sends a
+    large share of all events is spread over many tasks. An enabling also belongs to the stretch before its own.
+    """
+    span = QUICK_DAYS * _DAY
+    start = F.col("at") - F.pmod("at", F.lit(span))
+    enabled = F.col("status") == "enabled"
+    placed = events.filter(F.col("status").isin("enabled", "disabled")).withColumn(
+        "span", F.explode(F.when(enabled, F.array(start, start - span)).otherwise(F.array(start)))
+    )
+    later = Window.partitionBy("id", "span").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    followed = placed.withColumn("next", F.min(F.when(enabled, F.struct("at", "carried"))).over(later))
+    found = followed.filter(
+        (F.col("status") == "disabled")
+        & (F.col("next.at") <= F.col("at") + span)
+        & ~(F.col("carried") & F.col("next.carried"))
+    )
+    return found.select(
+        "seq", "id", F.timestamp_micros("at").alias("disabled_at"), F.timestamp_micros("next.at").alias("reopened_at")
+    ), events.filter(F.col("at") >= final - span)
+
+
 def streaming_quick_reopenings(
     spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Disablings that were followed by an enabling within seven days, probably made by mistake.
 
-    One row per disabling event, with the first enabling after it. State is kept per consumer rather
-    than in a join of two streams: an account that sends a large share of the events would join
-    each of its disablings with each of its enablings.
+    One row per disabling event, with the first enabling after it. If an earlier enabling lands
+    later, the disabling is reported again and the earliest one counts.
     """
     base = base or run_dir(spark, "stream-reopenings")
-    found = _run(spark, folder, QuickReopenings(), REOPENINGS, base, max_files_per_trigger)
+    found = _report_by_batch(spark, folder, quick_reopenings, REOPENINGS, base, max_files_per_trigger)
     return found.groupBy("seq", "id", "disabled_at").agg(F.min("reopened_at").alias("reopened_at"))
 
 
