@@ -188,7 +188,13 @@ def test_reopenings_of_one_account_are_found_by_many_tasks(spark, spread_like_a_
     assert _tasks_that_reported(spark, base) > 1
 
 
-@pytest.mark.parametrize("job", [waits.streaming_quick_reopenings])
+def test_long_waits_of_one_account_are_found_by_many_tasks(spark, spread_like_a_large_feed):
+    base = run_dir(spark, "busy-disabled")
+    assert waits.streaming_long_disabled(spark, _one_account(spark, 35, 40), base).count() == 19
+    assert _tasks_that_reported(spark, base) > 1
+
+
+@pytest.mark.parametrize("job", [waits.streaming_quick_reopenings, waits.streaming_long_disabled])
 def test_waits_go_on_with_events_that_land_after_a_stop(spark, events, job):
     ordered, landing, base = _landing_in_order(spark, events, 5), run_dir(spark, "landing-later"), run_dir(spark, "stopped")
     for pieces in ([0], [1, 2, 3, 4]):

@@ -1,30 +1,28 @@
 """What follows a disabling, as events stream in: a quick reopening, or nothing for a long time.
 
-Events land in order of arrival, up to ``LATEST_DAYS`` after their event time. The watermark lags by as
-much, so what lies before it is final: each consumer's state holds only the events that a late one
-could still affect. Both jobs write to a file sink and can be stopped and started again with the same
-``base`` without losing or repeating a row.
+Events land in order of arrival, up to ``LATEST_DAYS`` after their event time, so what lies further
+back than that from the latest event is final. Each micro-batch is looked at together with the
+events that were still pending, and leaves to the next one only those that a late event could still
+affect. Both jobs can be stopped and started again with the same ``base`` without losing or
+repeating a row.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from tidemark.functions.events import parse_event_time, status_from_reason
+from tidemark.operators.history import value_runs
 from tidemark.session import run_dir
 from tidemark.streaming.jobs import event_stream, run_available
 
 #: An event that lands later than this after its event time doesn't count.
 LATEST_DAYS = 21
 QUICK_DAYS, LONG_DAYS = 7, 30
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _DAY = 24 * 3600 * 1_000_000  # microseconds
 _NEVER = -(2**62)  # before any event
@@ -40,12 +38,14 @@ LONG_DISABLED = T.StructType([
     T.StructField("disabled_at", T.TimestampType()),
     T.StructField("due_at", T.TimestampType()),
 ])
-_EVENT = T.StructType([
-    T.StructField("at", T.LongType()), T.StructField("seq", T.LongType()), T.StructField("status", T.StringType())
-])
 
 #: An event as it is kept for the next micro-batch; ``at`` is its time in microseconds.
-PENDING = T.StructType([T.StructField("id", T.StringType()), *_EVENT])
+PENDING = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("at", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("status", T.StringType()),
+])
 Settle = Callable[[DataFrame, int, int], tuple[DataFrame, DataFrame]]
 
 
@@ -58,110 +58,8 @@ def counted_events(events: DataFrame) -> DataFrame:
         "id", "seq", status_from_reason("reason").alias("status"), parse_event_time("timestamp").alias("event_time"), "received_at"
     )
     in_time = F.col("received_at").between(F.col("event_time"), F.col("event_time") + F.make_dt_interval(F.lit(LATEST_DAYS)))
-    return (
-        timed.filter(F.col("id").isNotNull() & F.col("status").isNotNull() & in_time)
-        .withWatermark("event_time", f"{LATEST_DAYS} days")
-        .select("id", F.unix_micros("event_time").alias("at"), "seq", "status", "event_time")
-    )
-
-
-def _time(micros: int) -> dt.datetime:
-    return dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
-
-
-class _Waiting(StatefulProcessor):
-    """A consumer's events that late ones could still affect, in order of time and offset; copies count once."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.events = handle.getListState("events", _EVENT)
-
-    def pending(self) -> list[tuple[int, int, str]]:
-        return [tuple(event) for event in self.events.get()]
-
-    def with_new(self, batches: Iterator[pd.DataFrame]) -> tuple[list, set]:
-        known = set(self.pending())
-        new = {
-            (int(at), int(seq), status)
-            for batch in batches
-            for at, seq, status in zip(batch["at"], batch["seq"], batch["status"], strict=True)
-        } - known
-        return sorted(known | new), new
-
-    def keep(self, events: list[tuple[int, int, str]]) -> None:
-        if events:
-            self.events.put(events)
-        else:
-            self.events.clear()
-
-    def wake_at(self, times: list[int]) -> None:
-        """Come back to this consumer when the watermark reaches the first of these times, even without events."""
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        if times:
-            self.handle.registerTimer(min(times) // 1000)
-
-    def close(self) -> None:
-        pass
-
-
-class LongDisabled(_Waiting):
-    """Reports a stretch of disabled events once ``LONG_DAYS`` have passed since its first, if nothing ended it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        super().init(handle)
-        self.reported = handle.getValueState("reported", T.StructType([T.StructField("at", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events, _ = self.with_new(rows)
-        yield from self._settle(key, events, timerValues)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._settle(key, self.pending(), timerValues)
-
-    def _settle(self, key, events, timerValues) -> Iterator[pd.DataFrame]:
-        """Report what is due at the watermark, forget what is final, and wait for the next stretch that comes due."""
-        settled = timerValues.getCurrentWatermarkInMs() * 1000 + 999
-        reported = self.reported.get()[0] if self.reported.exists() else None
-        stretches = []  # first event and what ended the stretch
-        previous = None
-        for at, _, status in events:
-            if status == "disabled" and previous != "disabled":
-                stretches.append([at, None])
-            elif status != "disabled" and previous == "disabled":
-                stretches[-1][1] = at
-            previous = status
-        standing = [start for start, end in stretches if end is None or end >= start + LONG_DAYS * _DAY]
-        due = [start for start in standing if start + LONG_DAYS * _DAY <= settled and (reported is None or start > reported)]
-        if due:
-            self.reported.update((due[-1],))
-            yield pd.DataFrame(
-                [(key[0], _time(start), _time(start + LONG_DAYS * _DAY)) for start in due], columns=LONG_DISABLED.names
-            )
-        # Of the final events only the first of a stretch that goes on is needed.
-        final = [event for event in events if event[0] <= settled]
-        needed = []
-        if final and final[-1][2] == "disabled":
-            start = max(start for start, _ in stretches if start <= final[-1][0])
-            needed = [event for event in final if event[0] == start and event[2] == "disabled"][:1]
-        later = events[len(final):]
-        self.keep(needed + later)
-        waiting = [start + LONG_DAYS * _DAY for start in standing if start + LONG_DAYS * _DAY > settled]
-        self.wake_at(waiting + [event[0] for event in later[-1:]])
-
-
-def _run(
-    spark: SparkSession, folder: str, processor: StatefulProcessor, output: T.StructType, base: str, max_files: int | None
-) -> DataFrame:
-    """Feed the counted events to the processor, consumer by consumer, and read back all it reported."""
-    session = spark.newSession()  # the state store is set for these streams only
-    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
-        session.conf.set(name, spark.conf.get(name))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    events = counted_events(event_stream(session, folder, max_files_per_trigger=max_files))
-    found = events.groupBy("id").transformWithStateInPandas(processor, output, "Append", "EventTime")
-    run_available(found.writeStream.format("parquet").option("path", f"{base}/out").outputMode("append"), f"{base}/checkpoint")
-    return spark.read.schema(output).parquet(f"{base}/out")
+    counted = timed.filter(F.col("id").isNotNull() & F.col("status").isNotNull() & in_time)
+    return counted.select("id", F.unix_micros("event_time").alias("at"), "seq", "status")
 
 
 def _final_before(events: DataFrame) -> int:
@@ -203,7 +101,7 @@ def _report_by_batch(
             _remove(spark, f"{base}/pending/{written[-3]}")
 
     spark.createDataFrame([], output).write.mode("append").parquet(f"{base}/out")
-    events = counted_events(event_stream(spark, folder, max_files_per_trigger=max_files)).select(PENDING.names)
+    events = counted_events(event_stream(spark, folder, max_files_per_trigger=max_files))
     run_available(events.writeStream.foreachBatch(report), f"{base}/checkpoint")
     return spark.read.schema(output).parquet(f"{base}/out")
 
@@ -250,12 +148,31 @@ def streaming_quick_reopenings(
     return found.groupBy("seq", "id", "disabled_at").agg(F.min("reopened_at").alias("reopened_at"))
 
 
+def long_disabled(events: DataFrame, before: int, final: int) -> tuple[DataFrame, DataFrame]:
+    """Stretches of disabled events that came due between ``before`` and ``final``, if nothing ended them by then.
+
+    Of the final events only the first of a stretch that goes on stays pending: it holds the stretch's time.
+    """
+    rows = events.select(
+        "id", "at", "seq", (F.col("status") == "disabled").alias("disabled"), (F.col("at") - F.pmod("at", F.lit(_DAY))).alias("day")
+    )
+    stretches = value_runs(rows, "id", ("at", "seq"), "disabled", "day").filter("disabled")
+    due, end = F.col("at") + LONG_DAYS * _DAY, F.col("next_start")
+    found = stretches.filter((due > before) & (due <= final) & (end.isNull() | (end >= due)))
+    going_on = stretches.filter((F.col("at") < final) & (end.isNull() | (end >= final)))
+    return found.select(
+        "id", F.timestamp_micros("at").alias("disabled_at"), F.timestamp_micros(due).alias("due_at")
+    ), events.filter(F.col("at") >= final).select(PENDING.names).unionByName(
+        going_on.select("id", "at", "seq", F.lit("disabled").alias("status"))
+    )
+
+
 def streaming_long_disabled(
     spark: SparkSession, folder: str, base: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Consumers who have been disabled for 30 days without any other change, reported once.
 
-    A report comes when the watermark passes its due time, while the stream runs.
+    A report comes with the first micro-batch after which no event before its due time can land.
     """
     base = base or run_dir(spark, "stream-long-disabled")
-    return _run(spark, folder, LongDisabled(), LONG_DISABLED, base, max_files_per_trigger)
+    return _report_by_batch(spark, folder, long_disabled, LONG_DISABLED, base, max_files_per_trigger).distinct()
